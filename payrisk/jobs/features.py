@@ -355,10 +355,8 @@ def interaction_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     p = payments(spark, data_dir).select(
         "payment_id", "payment_time", "is_fraud_transaction", "price", "buyer_email", "card_identifier",
         "card_type", "buyer_country", "buyer_city", "merchant_city")
-    new_email = entity.with_key_stats(p.select("payment_id", "buyer_email"), "buyer_email",
-                                      {"_n": F.count(F.lit(1))}).select("payment_id", flag(F.col("_n") == 1).alias("_ne"))
-    new_card = entity.with_key_stats(p.select("payment_id", "card_identifier"), "card_identifier",
-                                     {"_n": F.count(F.lit(1))}).select("payment_id", flag(F.col("_n") == 1).alias("_nc"))
+    new_email = entity.key_count(p, "buyer_email", "_n").select("payment_id", flag(F.col("_n") == 1).alias("_ne"))
+    new_card = entity.key_count(p, "card_identifier", "_n").select("payment_id", flag(F.col("_n") == 1).alias("_nc"))
     vel = velocity.one_hour_counts(p, "buyer_email", "_v1h")
     prior = history.prior_label_count(p.select("payment_id", "payment_time", "is_fraud_transaction", "buyer_email"),
                                       "buyer_email", "_pf").select("payment_id", "_pf")

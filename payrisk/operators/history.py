@@ -33,11 +33,25 @@ def prior_label_count(df: DataFrame, key: str, out: str, label: str = LABEL,
 
 
 def prior_fraud_counts(df: DataFrame, keys: dict[str, str] | None = None, label: str = LABEL,
-                       bucket_seconds: int = HOUR_SECONDS) -> DataFrame:
-    """One prior-fraud count column per (output name, key column)."""
+                       bucket_seconds: int = HOUR_SECONDS, id_col: str = "payment_id") -> DataFrame:
+    """(id, one prior-fraud count per output name) for each row of ``df``.
+
+    Each key is computed on its own narrow projection and the results are
+    joined on the id, so the plan grows linearly with the number of keys.
+    """
+    parts = []
     for out, key in (keys or PRIOR_FRAUD_KEYS).items():
-        df = prior_label_count(df, key, out, label, bucket_seconds)
-    return df
+        narrow = df.select(id_col, "payment_time", label, key)
+        parts.append(prior_label_count(narrow, key, out, label, bucket_seconds).select(id_col, out))
+    return join_on_id(parts, id_col)
+
+
+def join_on_id(parts: list[DataFrame], id_col: str = "payment_id") -> DataFrame:
+    """Inner-join narrow per-row results that share one row id."""
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.join(part, id_col)
+    return out
 
 
 def ever_fraud_flags(df: DataFrame) -> DataFrame:
@@ -86,8 +100,12 @@ def point_in_time_stats(df: DataFrame, key: str = "buyer_email", prefix: str = "
     null card key counts as one value).  Distinct counts are running sums of a
     first-occurrence flag per (key, value) pair.
     """
-    tmp = first_occurrence_flag(df, key, "merchant_id", "_first_merchant")
-    tmp = first_occurrence_flag(tmp, key, "card_identifier", "_first_card")
+    base = df.select("payment_id", "payment_time", "price", key, "merchant_id", "card_identifier")
+    firsts = join_on_id([
+        first_occurrence_flag(base, key, "merchant_id", "_first_merchant").select("payment_id", "_first_merchant"),
+        first_occurrence_flag(base, key, "card_identifier", "_first_card").select("payment_id", "_first_card"),
+    ])
+    tmp = base.join(firsts, "payment_id")
     out = prior_totals(tmp, key, {
         "_n": F.lit(1).cast("long"),
         "_amount": F.col("price").cast("decimal(38,6)"),

@@ -7,6 +7,7 @@ no key); doubles compare with a relative tolerance, timestamps as UTC.
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import os
 
@@ -35,6 +36,8 @@ def _norm(v):
         if v.tzinfo is not None:
             v = v.tz_convert("UTC").tz_localize(None)
         return v.to_pydatetime()
+    if isinstance(v, dt.date) and not isinstance(v, dt.datetime):
+        return dt.datetime(v.year, v.month, v.day)
     if hasattr(v, "item"):
         v = v.item()
     if isinstance(v, bool):
