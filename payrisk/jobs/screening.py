@@ -12,6 +12,13 @@ from payrisk.operators import screening as sc
 TOP_K = 5
 
 
+def _rank_order_sql(stat: str, digits: int = sc.RANK_DIGITS) -> str:
+    """DuckDB ORDER BY terms ranking a statistic to ``digits`` significant digits, nulls last."""
+    e = f"floor(log10({stat}))"
+    return (f"CASE WHEN {stat} > 0 THEN {e} WHEN {stat} IS NOT NULL THEN -400 END DESC NULLS LAST, "
+            f"CASE WHEN {stat} > 0 THEN round({stat} / pow(10.0, {e} - {digits - 1})) ELSE 0 END DESC")
+
+
 def _numeric(spark: SparkSession, data_dir: str) -> DataFrame:
     return payments(spark, data_dir).select("is_fraud_transaction", *sc.NUMERIC_FEATURES)
 
@@ -52,7 +59,7 @@ def anova_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 # The statistic part of the ANOVA ranking (DuckDB has no F distribution; the
 # p-values are checked against published values in the tests instead).
 ANOVA_STATISTIC_SQL = _FEATURE_ROWS_SQL + """
-SELECT CAST(row_number() OVER (ORDER BY F_statistic DESC NULLS LAST, feature) AS BIGINT) AS rank,
+SELECT CAST(row_number() OVER (ORDER BY """ + _rank_order_sql("F_statistic") + """, feature) AS BIGINT) AS rank,
   feature, F_statistic, mean_fraud, mean_legit, abs(mean_fraud - mean_legit) AS diff_abs
 FROM a
 """
@@ -66,7 +73,7 @@ def top_features(spark: SparkSession, data_dir: str, k: int = TOP_K) -> DataFram
 
 TOP_FEATURES_SQL = _FEATURE_ROWS_SQL + """
 SELECT * FROM (
-  SELECT CAST(row_number() OVER (ORDER BY F_statistic DESC NULLS LAST, feature) AS BIGINT) AS rank, feature, F_statistic
+  SELECT CAST(row_number() OVER (ORDER BY """ + _rank_order_sql("F_statistic") + """, feature) AS BIGINT) AS rank, feature, F_statistic
   FROM a) WHERE rank <= 5
 """
 
@@ -140,7 +147,7 @@ r AS (
     CAST(l.unique_levels AS BIGINT) AS unique_levels
   FROM l LEFT JOIN s USING (feature)
 )
-SELECT CAST(row_number() OVER (ORDER BY Chi2_statistic DESC NULLS LAST, feature) AS BIGINT) AS rank, * FROM r
+SELECT CAST(row_number() OVER (ORDER BY """ + _rank_order_sql("Chi2_statistic") + """, feature) AS BIGINT) AS rank, * FROM r
 """
 
 

@@ -76,12 +76,27 @@ def anova(moments: DataFrame) -> DataFrame:
         "p_value", f_upper_tail(F.col("F_statistic"), 1.0, n - 2))
 
 
+# Significant digits at which two statistics count as tied when ranking.  Sums
+# of many cells come out of a distributed aggregation in no fixed order, so two
+# features with the same crosstab can differ in the last bits.
+RANK_DIGITS = 10
+
+
+def rank_key(stat: Column, digits: int = RANK_DIGITS) -> Column:
+    """Order key of a non-negative statistic rounded to ``digits`` significant digits."""
+    exponent = F.floor(F.log10(stat))
+    mantissa = F.round(stat / F.pow(F.lit(10.0), exponent - (digits - 1)))
+    return (F.when(stat > 0, F.struct(exponent.alias("e"), mantissa.alias("m")))
+            .when(stat.isNotNull(), F.struct(F.lit(-400).cast("long").alias("e"), F.lit(0.0).alias("m"))))
+
+
 def ranked(df: DataFrame, stat: str) -> DataFrame:
     """Number rows from 1 by ``stat`` descending, nulls last, ties by feature.
 
-    One row per feature, so the single ordered window stays tiny.
+    Statistics equal to ``RANK_DIGITS`` significant digits tie.  One row per
+    feature, so the single ordered window stays tiny.
     """
-    w = Window.orderBy(F.col(stat).desc_nulls_last(), F.col("feature"))
+    w = Window.orderBy(rank_key(F.col(stat)).desc_nulls_last(), F.col("feature"))
     return df.withColumn("rank", F.row_number().over(w).cast("long"))
 
 
