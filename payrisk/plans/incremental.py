@@ -21,7 +21,7 @@ from payrisk.operators import stepwise
 from payrisk.operators.prefix import MICROS
 from payrisk.session import job_dir
 from payrisk.sources import sinks
-from payrisk.sources.tables import LABEL, PAYMENT_TIME, clean_payments, read_payments
+from payrisk.sources.tables import LABEL, PAYMENT_TIME, clean_payments, payment_days, read_payments
 
 FEATURE_COLUMNS = ["payment_id", "payment_day", "email_has_prior_fraud_count", "card_has_prior_fraud_count",
                    "email_txn_last_1h", "card_txn_last_1h"]
@@ -41,12 +41,6 @@ def day_rows(raw: DataFrame, day: dt.date) -> DataFrame:
             .select("payment_id", PAYMENT_TIME, LABEL, "buyer_email", card_identifier().alias("card_identifier")))
 
 
-def payment_days(raw: DataFrame) -> list[dt.date]:
-    """The calendar days that have valid payments, ascending (one small row per day)."""
-    valid = clean_payments(raw, keep_string_date=True)
-    return sorted(r.d for r in valid.select(F.to_date(PAYMENT_TIME).alias("d")).distinct().collect())
-
-
 def run_day(spark: SparkSession, folder: str, ledger: str, raw: DataFrame, day: dt.date,
             previous: str | None) -> str:
     """Compute one day from the previous day's state; returns the recorded attempt folder."""

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from payrisk.session import job_dir
 from payrisk.sources import sinks
-from payrisk.sources.tables import CUTOFF, PAYMENT_COLUMNS, clean_payments, read_payments
+from payrisk.sources.tables import CUTOFF, PAYMENT_COLUMNS, clean_payments, payment_days, read_payments
 
 SEQ = "_merge_seq"
 # Merges after which the job folds the deltas into a new base.
@@ -105,8 +105,7 @@ def upsert_payment_store(spark: SparkSession, data_dir: str, cutoff: str = CUTOF
     raw = read_payments(spark, data_dir)
     done = _units(spark, f"{folder}/_ledger")
     merge(spark, folder, _day_rows(raw, None, before=cutoff), "base", done=done)
-    valid = clean_payments(raw.filter(F.col("payment_date") >= F.lit(cutoff)))
-    days = sorted(r.d.isoformat() for r in valid.select(F.to_date("payment_date").alias("d")).distinct().collect())
+    days = [d.isoformat() for d in payment_days(raw, since=cutoff)]
     since_compact = 0
     for day in days:
         if any(u.endswith(f" day={day}") for u in done):

@@ -15,6 +15,7 @@ from payrisk.sources.tables import (
     load_payments,
     load_scores,
     parse_time,
+    payment_days,
     read_category_codes,
     read_model_scores,
     read_payments,
@@ -27,7 +28,7 @@ from payrisk.sources.tables import (
 __all__ = [
     "CATEGORY_CODES_SCHEMA", "CUTOFF", "LABEL", "MODEL_SCORES_SCHEMA", "PAYMENT_COLUMNS",
     "PAYMENT_TIME", "PAYMENTS_SCHEMA", "TIME_FORMAT", "clean_payments", "cutoff_time",
-    "distinct_payments", "load_payments", "load_scores", "parse_time", "read_category_codes",
+    "distinct_payments", "load_payments", "load_scores", "parse_time", "payment_days", "read_category_codes",
     "read_model_scores", "read_payments", "read_payments_csv", "scored_rows", "split_label",
     "table_path",
 ]

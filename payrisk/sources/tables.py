@@ -151,6 +151,20 @@ def load_scores(spark: SparkSession, data_dir: str, require_decision: bool = Tru
     return scored_rows(read_model_scores(spark, data_dir), require_decision)
 
 
+def payment_days(raw: DataFrame, since: str | None = None) -> list:
+    """The UTC days that have payments with a valid time, ascending (``since``: a first time, inclusive).
+
+    Reads only ``payment_date``; repeated deliveries cannot change the set of
+    days, so no deduplication shuffle is needed, and the distinct is combined
+    map-side down to one row per day.
+    """
+    if since is not None:
+        raw = raw.filter(F.col("payment_date") >= F.lit(since))
+    days = (raw.select(F.to_date(parse_time("payment_date")).alias("d"))
+            .filter(F.col("d").isNotNull()).distinct())
+    return sorted(r.d for r in days.collect())
+
+
 def cutoff_time() -> Column:
     """The out-of-time cutoff as a timestamp literal."""
     return F.to_timestamp(F.lit(CUTOFF))
