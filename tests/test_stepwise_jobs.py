@@ -86,3 +86,20 @@ def test_live_velocity_alerts_equal_batch(spark, feed_dir, table_dir):
     batch = p.join(velocity.one_hour_counts(p, "buyer_email", "count_1h"), "payment_id").filter("count_1h > 10")
     assert batch.count() > 0
     _same(out, batch.select("payment_id", "buyer_email", "payment_time", "count_1h"))
+
+
+def test_live_scoring_scores_each_test_payment_once(spark, feed_dir, table_dir):
+    from payrisk.streaming import scoring
+    from payrisk.sources.tables import cutoff_time
+
+    out = scoring.streaming_scoring(spark, feed_dir, model_data_dir=table_dir, files_per_batch=2, rounds=5)
+    due = fj.payments(spark, table_dir).filter(F.col("payment_time") >= cutoff_time())
+    assert out.count() == out.select("payment_id").distinct().count() == due.count()
+    _, _, threshold = scoring.saved_model(spark, table_dir, rounds=5)
+    p = F.col("fraud_probability")
+    assert out.filter((p < 0) | (p > 1) | p.isNull()).count() == 0
+    assert out.filter(F.col("decision") != (p >= F.lit(threshold)).cast("long")).count() == 0
+    expected_band = F.when(p > 0.98, "block").when(p >= 0.5, "review").otherwise("allow")
+    assert out.filter(F.col("band") != expected_band).count() == 0
+    again = scoring.streaming_scoring(spark, feed_dir, model_data_dir=table_dir, files_per_batch=2, rounds=5)
+    assert again.count() == out.count()
