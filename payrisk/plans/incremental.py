@@ -47,7 +47,8 @@ def run_day(spark: SparkSession, folder: str, ledger: str, raw: DataFrame, day:
     if previous is None:
         totals, tail = stepwise.empty_totals(spark), stepwise.empty_tail(spark, VELOCITY_KEY_COLUMNS)
     else:
-        totals, tail = spark.read.parquet(f"{previous}/totals"), spark.read.parquet(f"{previous}/tail")
+        totals = spark.read.schema(stepwise.TOTALS_SCHEMA).parquet(f"{previous}/totals")
+        tail = spark.read.schema(stepwise.empty_tail(spark, VELOCITY_KEY_COLUMNS).schema).parquet(f"{previous}/tail")
     rows = day_rows(raw, day)
     end = _epoch_micros(day + dt.timedelta(days=1))
     features, new_totals, new_tail = stepwise.advance(rows, totals, tail, end)
