@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from payrisk.functions.rowwise import bin_prefix, card_identifier
 from payrisk.sources.tables import load_payments, load_scores
 
-# DuckDB form of the analysis set, for the reference SQL of the jobs:
+# DuckDB form of the analysis set, shared by the DuckDB statements of the jobs:
 # distinct rows with a payment_date that is a real 'yyyy-MM-dd HH:mm:ss' time.
 VALID_PAYMENTS_SQL = """
 WITH distinct_payments AS (SELECT DISTINCT * FROM payments),
