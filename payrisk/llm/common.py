@@ -34,15 +34,17 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def join_stats(rows: DataFrame, stats: DataFrame, keys: list[str], salts: int = 64) -> DataFrame:
+def join_stats(rows: DataFrame, stats: DataFrame, keys: list[str], size: str) -> DataFrame:
     """Left join of many rows with one statistics row per key, whatever the share of the busiest key.
 
-    ``stats`` must be a written table.  Up to ``BROADCAST_ROWS`` rows it is
-    broadcast.  Beyond that every key's statistics are copied ``salts`` times
-    and the rows of a key are dealt over those copies, so no key meets in one task.
+    ``stats`` must be a written table whose column ``size`` counts the rows of
+    each key.  Up to ``BROADCAST_ROWS`` keys it is broadcast.  Beyond that only
+    keys with more rows than half a task's share are, at most twice as many as
+    there are tasks; the rows of all other keys are joined by a shuffle.
     """
-    if stats.count() <= BROADCAST_ROWS:
+    keys_there, total = stats.agg(F.count(F.lit(1)), F.sum(size)).first()
+    if keys_there <= BROADCAST_ROWS:
         return rows.join(F.broadcast(stats), keys, "left")
-    dealt = rows.withColumn("_salt", F.pmod(F.monotonically_increasing_id(), F.lit(salts)).cast("int"))
-    copies = stats.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    return dealt.join(copies, [*keys, "_salt"], "left").drop("_salt")
+    busy = F.col(size) > total / (2 * shuffle_partitions(rows.sparkSession))
+    hot = F.broadcast(stats.where(busy))
+    return rows.join(hot, keys).unionByName(rows.join(hot, keys, "left_anti").join(stats.where(~busy), keys, "left"))

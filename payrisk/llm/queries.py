@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from payrisk.llm import exact_dedup
+from payrisk.llm import exact_dedup, near_dedup
 from payrisk.llm.common import table
 
 
@@ -21,3 +21,10 @@ SELECT doc_id, max(doc_id) OVER g AS keep_id, count(*) OVER g AS group_size,
 FROM documents
 WINDOW g AS (PARTITION BY coalesce(text, ''))
 """
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's SimHash of three-word shingles and the smallest doc_id within reach over links of three bits."""
+    groups = near_dedup.near_duplicate_groups(table(spark, data_dir, "documents"), shingle_words=3, max_bits=3)
+    return groups.select(F.col("id").alias("doc_id"), F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),
+                         "component_id")
