@@ -14,7 +14,7 @@ import os
 import duckdb
 import pandas as pd
 
-TABLES = ("payments", "model_scores", "category_codes")
+TABLES = ("payments", "model_scores", "category_codes", "fraud_reports", "documents")
 
 
 def duck_result(sql: str, data_dir: str) -> pd.DataFrame:
