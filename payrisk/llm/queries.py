@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from payrisk.llm import exact_dedup, near_dedup
-from payrisk.llm.common import table
+from payrisk.llm import byte_bpe, exact_dedup, near_dedup, token_counts
+from payrisk.llm.common import body, table, tokenizer_file
 
 
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,3 +28,21 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     groups = near_dedup.near_duplicate_groups(table(spark, data_dir, "documents"), shingle_words=3, max_bits=3)
     return groups.select(F.col("id").alias("doc_id"), F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),
                          "component_id")
+
+
+def byte_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Byte-level BPE of every document and back: token count, SHA-256 of the ids and of the decoded bytes."""
+    ranks = tokenizer_file("byte_bpe_50k.tiktoken", tokenizer_dir)
+    coded = byte_bpe.round_trip(spark, table(spark, data_dir, "documents").select("doc_id", "text"), ranks)
+    return coded.select("row.doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                        F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")).cast("binary"), 256).alias("ids_sha256"),
+                        F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def document_token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None,
+                          limit: int = 2048) -> DataFrame:
+    """Bytes and tokens of every document, and whether it exceeds the context limit."""
+    count = token_counts.token_count(spark, F.col("text"), tokenizer_file("word_bpe_49k.json", tokenizer_dir))
+    return table(spark, data_dir, "documents").select(
+        "doc_id", F.octet_length(body("text")).cast("long").alias("n_bytes"), count.alias("n_tokens"),
+    ).withColumn("over_limit", F.col("n_tokens") > limit)
