@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from payrisk.llm import byte_bpe, exact_dedup, near_dedup, token_counts
+from payrisk.llm import byte_bpe, exact_dedup, lattice_lm, near_dedup, token_counts
 from payrisk.llm.common import body, table, tokenizer_file
 
 
@@ -46,3 +46,12 @@ def document_token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str
     return table(spark, data_dir, "documents").select(
         "doc_id", F.octet_length(body("text")).cast("long").alias("n_bytes"), count.alias("n_tokens"),
     ).withColumn("over_limit", F.col("n_tokens") > limit)
+
+
+def text_likelihood(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Log10 probability of every document under the subword lattice, learned from nine tenths of the documents."""
+    held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % 10 == 0
+    scored = lattice_lm.score_texts(spark, table(spark, data_dir, "documents"),
+                                    tokenizer_file("piece_bpe_32k.model", tokenizer_dir), is_training=~held_out)
+    return scored.select(F.col("id").alias("doc_id"), (~F.col("training")).alias("held_out"), "n_tokens", "n_known",
+                         "train_tokens", "base_score", "score")
