@@ -104,9 +104,10 @@ def label_groups(rows: DataFrame, max_bits: int = MOST_BITS) -> DataFrame:
     order = F.struct(F.col("id").isNull().alias("no_id"), "id", "row_no")
     distinct = written(rows.groupBy("fingerprint").agg(F.min(order).alias("own"), F.count(F.lit(1)).alias("n")), "fingerprints")
     linked = written(link_fingerprints(distinct.select("fingerprint"), max_bits), "groups")
-    labelled = distinct.join(linked.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
-    firsts = labelled.where("root IS NOT NULL").groupBy("root").agg(F.min("own").alias("group_first"))
-    stats = labelled.join(firsts, "root", "left").select("fingerprint", F.coalesce("group_first", "own").alias("first"), "n")
+    labelled = distinct.join(linked.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").withColumn(
+        "root", F.coalesce("root", "fingerprint"))
+    firsts = labelled.groupBy("root").agg(F.min("own").alias("first"))
+    stats = labelled.join(firsts, "root").select("fingerprint", "first", "n")
     return join_stats(rows, written(stats, "firsts"), ["fingerprint"], "n").drop("n")
 
 

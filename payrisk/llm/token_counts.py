@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
 #: Bytes in one call of the tokenizer, and words whose counts a worker remembers.
-BATCH_BYTES, REMEMBERED = 1 << 18, 800_000
+BATCH_BYTES, REMEMBERED = 1 << 18, 400_000
 
 
 def balanced(words: Iterable[str], batch_bytes: int = BATCH_BYTES) -> Iterator[list[str]]:
