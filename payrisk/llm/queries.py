@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from payrisk.llm import byte_bpe, exact_dedup, lattice_lm, near_dedup, token_counts
+from payrisk.llm import byte_bpe, decontamination, exact_dedup, lattice_lm, near_dedup, quality, token_counts
 from payrisk.llm.common import body, table, tokenizer_file
 
 
@@ -55,3 +55,17 @@ def text_likelihood(spark: SparkSession, data_dir: str, tokenizer_dir: str | Non
                                     tokenizer_file("piece_bpe_32k.model", tokenizer_dir), is_training=~held_out)
     return scored.select(F.col("id").alias("doc_id"), (~F.col("training")).alias("held_out"), "n_tokens", "n_known",
                          "train_tokens", "base_score", "score")
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Probability that a document is a good one, from its text and its source, and whether it stays."""
+    docs = table(spark, data_dir, "documents")
+    labelled = quality.labelled_sample(docs, table(spark, data_dir, "labels"), "quality")
+    scored = quality.score_quality(docs, labelled, F.col("source"), F.col("lang"))
+    return scored.select("row.doc_id", "text_score", "quality", (F.col("quality") >= 0.5).alias("kept"))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that hold a benchmark passage, with the share of its words found."""
+    leaks = decontamination.contaminated(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
+    return leaks.withColumnRenamed("id", "doc_id")
