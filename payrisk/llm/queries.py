@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from payrisk.llm import byte_bpe, decontamination, exact_dedup, lattice_lm, near_dedup, quality, token_counts
+from payrisk.llm import byte_bpe, decontamination, exact_dedup, lattice_lm, near_dedup, quality, token_counts, toxicity
 from payrisk.llm.common import body, table, tokenizer_file
 
 
@@ -65,6 +65,12 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("row.doc_id", "text_score", "quality", (F.col("quality") >= 0.5).alias("kept"))
 
 
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Abusive words of every document, the score of its worst passage and whether that makes it toxic."""
+    scored = table(spark, data_dir, "documents").select("doc_id", toxicity.toxicity(body("text")).alias("found"))
+    return scored.select("doc_id", "found.n_matches", "found.score", (F.col("found.score") >= 1).alias("toxic"))
+
+
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents that hold a benchmark passage, with the share of its words found."""
     leaks = decontamination.contaminated(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
