@@ -5,7 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from payrisk.llm import byte_bpe, decontamination, exact_dedup, lattice_lm, near_dedup, quality, token_counts, toxicity
+from payrisk.llm import (
+    byte_bpe,
+    decontamination,
+    exact_dedup,
+    lattice_lm,
+    licenses,
+    near_dedup,
+    quality,
+    token_counts,
+    toxicity,
+)
 from payrisk.llm.common import body, table, tokenizer_file
 
 
@@ -65,6 +75,11 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("row.doc_id", "text_score", "quality", (F.col("quality") >= 0.5).alias("kept"))
 
 
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licenses that documents name or quote, one row for each."""
+    return licenses.licenses(table(spark, data_dir, "documents"), "doc_id", body("text"))
+
+
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Abusive words of every document, the score of its worst passage and whether that makes it toxic."""
     scored = table(spark, data_dir, "documents").select("doc_id", toxicity.toxicity(body("text")).alias("found"))
