@@ -13,6 +13,7 @@ from payrisk.llm import (
     licenses,
     near_dedup,
     quality,
+    substring_dedup,
     token_counts,
     toxicity,
 )
@@ -90,3 +91,9 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents that hold a benchmark passage, with the share of its words found."""
     leaks = decontamination.contaminated(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
     return leaks.withColumnRenamed("id", "doc_id")
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words of every document and how many lie in passages of 13 words that an earlier one holds; SHA-256 of the rest."""
+    cut = substring_dedup.remove_repeats(table(spark, data_dir, "documents"))
+    return cut.select(F.col("id").alias("doc_id"), "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
