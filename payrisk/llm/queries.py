@@ -14,10 +14,11 @@ from payrisk.llm import (
     near_dedup,
     quality,
     substring_dedup,
+    token_alignment,
     token_counts,
     toxicity,
 )
-from payrisk.llm.common import body, table, tokenizer_file
+from payrisk.llm.common import body, table, tokenizer_file, written
 
 
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,3 +98,13 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words of every document and how many lie in passages of 13 words that an earlier one holds; SHA-256 of the rest."""
     cut = substring_dedup.remove_repeats(table(spark, data_dir, "documents"))
     return cut.select(F.col("id").alias("doc_id"), "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Tokens of every document by two tokenizers, their groups and links, and how common these links are in the corpus."""
+    ranks, model = (tokenizer_file(name, tokenizer_dir) for name in ("byte_bpe_50k.tiktoken", "piece_bpe_32k.model"))
+    aligned = token_alignment.align_texts(spark, table(spark, data_dir, "documents"), ranks, model)
+    digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("").alias("groups_sha256")
+    kept = written(aligned.select("id", "n_a", "n_b", "n_groups", "n_links", digest, "links"), "aligned-tokens")
+    return token_alignment.count_support(kept, token_alignment.vocabulary_size(model)).withColumnRenamed("id", "doc_id").select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
