@@ -33,6 +33,8 @@ from payrisk.llm.common import body, written
 FIRST_CUT, LAST_CUT = re.compile(r"(?<=\S) (?=\S)"), re.compile(r"(?s).*(?<=\S)( )(?=\S)")
 #: Bytes in a range of a long text, and fragments composed at once.
 RANGE_BYTES, COMPOSED = 1 << 15, 16
+#: Texts whose links are unpacked at once.
+ROWS_UNPACKED = 500
 #: Pairs of ids whose counts are sent to all tasks, the most frequent ones; all others are joined.
 SENT_PAIRS = 2_000_000
 FRAGMENT = ("row_no long, no int, closed boolean, head string, tail string, n_a long, n_b long, n_groups long, n_links long, "
@@ -215,6 +217,12 @@ def _links(packed: pd.Series) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return row, *(np.concatenate([part[k] for part in each]) if each else np.empty(0, np.int64) for k in (0, 1))
 
 
+def _slices(rows: pd.DataFrame | pd.Series) -> Iterator[pd.DataFrame | pd.Series]:
+    """Rows of an Arrow batch a few at a time; their links take far more memory unpacked."""
+    for begin in range(0, len(rows), ROWS_UNPACKED):
+        yield rows.iloc[begin:begin + ROWS_UNPACKED]
+
+
 def count_support(aligned: DataFrame, n_b: int) -> DataFrame:
     """``aligned``, a written table of aligned texts, with ``n_best`` and ``count_sum`` in place of the links.
 
@@ -225,8 +233,9 @@ def count_support(aligned: DataFrame, n_b: int) -> DataFrame:
 
     def pairs_held(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            pairs, documents = np.unique(_links(batch["links"])[1], return_counts=True)
-            yield pd.DataFrame({"pair": pairs.astype(np.int64), "documents": documents.astype(np.int64)})
+            for few in _slices(batch):
+                pairs, documents = np.unique(_links(few["links"])[1], return_counts=True)
+                yield pd.DataFrame({"pair": pairs.astype(np.int64), "documents": documents.astype(np.int64)})
 
     counts = aligned.select("links").mapInPandas(pairs_held, "pair long, documents long").groupBy("pair").agg(F.sum("documents").alias("documents"))
     counts = written(counts.withColumn("a", F.expr(f"pair div {n_b}")), "pair-counts")
@@ -251,19 +260,21 @@ def count_support(aligned: DataFrame, n_b: int) -> DataFrame:
     def support(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         _, documents, best = sent.value
         for packed in batches:
-            row, found, times = _links(packed)
-            at, known = look_up(found)
-            row, at, times = row[known], at[known], times[known]
-            result = np.zeros((2, len(packed)), np.int64)
-            np.add.at(result[0], row, times * best[at])
-            np.add.at(result[1], row, times * documents[at])
-            yield pd.DataFrame({"n_best": result[0], "count_sum": result[1]})
+            result = [np.zeros((2, 0), np.int64)]
+            for few in _slices(packed):
+                row, found, times = _links(few)
+                at, known = look_up(found)
+                row, at, times = row[known], at[known], times[known]
+                result.append(np.zeros((2, len(few)), np.int64))
+                np.add.at(result[-1][0], row, times * best[at])
+                np.add.at(result[-1][1], row, times * documents[at])
+            yield pd.DataFrame(np.concatenate(result, axis=1).T, columns=["n_best", "count_sum"])
 
     def rare_links(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            row, found, times = _links(batch["links"])
+        for few in (few for batch in batches for few in _slices(batch)):
+            row, found, times = _links(few["links"])
             rare = ~look_up(found)[1]
-            yield pd.DataFrame({"row_no": batch["row_no"].to_numpy()[row[rare]], "pair": found[rare].astype(np.int64), "times": times[rare]})
+            yield pd.DataFrame({"row_no": few["row_no"].to_numpy()[row[rare]], "pair": found[rare].astype(np.int64), "times": times[rare]})
 
     numbered = aligned.withColumn("row_no", F.monotonically_increasing_id())
     scored = numbered.withColumn("support", F.pandas_udf(support, "n_best long, count_sum long")(F.col("links")))
