@@ -54,3 +54,15 @@ def join_stats(rows: DataFrame, stats: DataFrame, keys: list[str], size: str) ->
     busy = F.col(size) > total / (2 * shuffle_partitions(rows.sparkSession))
     hot = F.broadcast(stats.where(busy))
     return rows.join(hot, keys).unionByName(rows.join(hot, keys, "left_anti").join(stats.where(~busy), keys, "left"))
+
+
+def labelled_texts(docs: DataFrame, labels: DataFrame, label_col: str, most: int, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``text`` and ``label`` of about ``most`` labelled documents at most, chosen by a hash of their id.
+
+    With fewer labels than that, all are taken.  Documents that repeat an id are all taken with it.
+    """
+    known = labels.where(F.col(label_col).isNotNull()).select(F.col("doc_id").alias("labelled_id"), F.col(label_col).alias("label"))
+    share = min(1.0, most / max(known.count(), 1))
+    chosen = known.where(F.pmod(F.xxhash64("labelled_id"), F.lit(1 << 30)) < int(share * (1 << 30)))
+    texts = docs.select(F.col(id_col).alias("labelled_id"), body(text_col).alias("text"))
+    return texts.join(F.broadcast(chosen), "labelled_id").select("text", "label")

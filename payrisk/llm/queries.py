@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payrisk.llm import (
@@ -18,7 +18,7 @@ from payrisk.llm import (
     token_counts,
     toxicity,
 )
-from payrisk.llm.common import body, table, tokenizer_file, written
+from payrisk.llm.common import body, labelled_texts, table, tokenizer_file, written
 
 
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,9 +83,15 @@ def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Abusive words of every document, the score of its worst passage and whether that makes it toxic."""
-    scored = table(spark, data_dir, "documents").select("doc_id", toxicity.toxicity(body("text")).alias("found"))
-    return scored.select("doc_id", "found.n_matches", "found.score", (F.col("found.score") >= 1).alias("toxic"))
+    """Probability that a document is toxic, learned from four fifths of the labelled documents, and the decision."""
+    docs, labels = table(spark, data_dir, "documents"), table(spark, data_dir, "labels")
+
+    def held_out(id_col: str) -> Column:
+        return F.crc32(F.coalesce(F.col(id_col).cast("string"), F.lit(""))) % 5 == 0
+
+    model = toxicity.fit_toxicity(labelled_texts(docs, labels.where(~held_out("doc_id")), "toxic", most=50_000))
+    scored = docs.select("doc_id", held_out("doc_id").alias("held_out"), toxicity.toxicity(body("text"), model).alias("found"))
+    return scored.select("doc_id", "held_out", "found.score", (F.col("found.score") >= 0.5).cast("int").alias("predicted"), "found.n_matches")
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
