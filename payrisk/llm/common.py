@@ -66,3 +66,15 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, label_col: str, most: int
     chosen = known.where(F.pmod(F.xxhash64("labelled_id"), F.lit(1 << 30)) < int(share * (1 << 30)))
     texts = docs.select(F.col(id_col).alias("labelled_id"), body(text_col).alias("text"))
     return texts.join(F.broadcast(chosen), "labelled_id").select("text", "label")
+
+
+def frequent(rows: DataFrame, count_col: str, most: int) -> Column:
+    """Condition that at most ``most`` of ``rows`` meet: ``count_col`` reaches the least power of two that lets so few through."""
+    size = F.floor(F.log2(count_col))
+    total, least = 0, 64
+    for r in rows.groupBy(size.alias("size")).agg(F.count(F.lit(1)).alias("rows")).orderBy(F.desc("size")).collect():
+        total += r.rows
+        if total > most:
+            break
+        least = r.size
+    return size >= least

@@ -13,6 +13,7 @@ from payrisk.llm import (
     licenses,
     near_dedup,
     quality,
+    secrets,
     substring_dedup,
     token_alignment,
     token_counts,
@@ -114,3 +115,9 @@ def aligned_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
     kept = written(aligned.select("id", "n_a", "n_b", "n_groups", "n_links", digest, "links"), "aligned-tokens")
     return token_alignment.count_support(kept, token_alignment.vocabulary_size(model)).withColumnRenamed("id", "doc_id").select(
         "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def document_secrets(docs: DataFrame, findings: DataFrame) -> DataFrame:
+    """Secrets in documents, by a filter that is trained on labelled findings; the source stands for the path."""
+    chosen = secrets.fit_filter(findings, secrets.dictionary(docs))
+    return secrets.find_secrets(docs, chosen, path_col="source").withColumnRenamed("id", "doc_id")

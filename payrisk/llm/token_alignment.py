@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from payrisk.llm.byte_bpe import SPLIT, parse_ranks
-from payrisk.llm.common import body, written
+from payrisk.llm.common import body, frequent, written
 
 FIRST_CUT, LAST_CUT = re.compile(r"(?<=\S) (?=\S)"), re.compile(r"(?s).*(?<=\S)( )(?=\S)")
 #: Bytes in a range of a long text, and fragments composed at once.
@@ -241,14 +241,7 @@ def count_support(aligned: DataFrame, n_b: int) -> DataFrame:
     counts = written(counts.withColumn("a", F.expr(f"pair div {n_b}")), "pair-counts")
     highest = counts.groupBy("a").agg(F.max("documents").alias("highest"))      # at most one row for each A id
     counts = counts.join(F.broadcast(highest), "a").select("pair", "documents", (F.col("documents") == F.col("highest")).alias("best"))
-    sizes = counts.groupBy(F.floor(F.log2("documents")).alias("size")).count().orderBy(F.desc("size")).collect()
-    total, least = 0, 64
-    for size, count in sizes:
-        total += count
-        if total > SENT_PAIRS:
-            break
-        least = size
-    often = F.log2("documents") >= least
+    often = frequent(counts, "documents", SENT_PAIRS)
     sent = counts.where(often).orderBy("pair").toPandas()
     sent = spark.sparkContext.broadcast((sent["pair"].to_numpy(np.uint32), sent["documents"].to_numpy(np.int64), sent["best"].to_numpy(bool)))
 
