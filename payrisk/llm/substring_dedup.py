@@ -32,8 +32,8 @@ from pyspark.sql import functions as F
 from payrisk.llm.common import body
 
 WINDOW = 13
-#: Text in a shard, and the least text that a shard and a part exchange; the first holds up to about 1 TB.
-SHARD_BYTES, EXCHANGED_BYTES = 16 << 20, 256
+#: Text in a shard at least, and the text behind what a shard and a part exchange, which sets the size beyond about 30 GB.
+SHARD_BYTES, EXCHANGED_BYTES = 4 << 20, 512
 #: Odd multipliers of two rolling hashes, modulo 2 ** 64: one for values, one for the part they meet in.
 VALUE_BASE, PART_BASE = 0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F
 NULL_ID = -(1 << 63)
