@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from payrisk.jobs.common import VALID_PAYMENTS_SQL, payments
 from payrisk.operators import encoding as enc
-from payrisk.plans.model_store import save_dictionaries
+from payrisk.plans.model_store import model_dir, save_dictionaries
 from payrisk.sources.tables import cutoff_time, read_category_codes
 
 
@@ -17,7 +17,7 @@ def fit_label_encoders(spark: SparkSession, data_dir: str) -> DataFrame:
     The dictionaries are saved as a table in the model folder and read back.
     """
     train = payments(spark, data_dir).filter(F.col("payment_time") < cutoff_time())
-    return save_dictionaries(spark, data_dir, enc.fit_codes(train))
+    return save_dictionaries(spark, model_dir(spark, data_dir), enc.fit_codes(train))
 
 
 _LEVELS_SQL = " UNION ALL ".join(

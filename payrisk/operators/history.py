@@ -12,8 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from payrisk.functions.rowwise import flag
-from payrisk.operators.prefix import HOUR_SECONDS, prior_totals
+from payrisk.functions.rowwise import EPS, flag
+from payrisk.operators.prefix import HOUR_SECONDS, event_micros, null_safe_key, prior_totals
 from payrisk.sources.tables import LABEL
 
 # Output column per history key (all profiles use the first three).
@@ -81,8 +81,6 @@ def first_occurrence_flag(df: DataFrame, key: str, other: str, out: str, time_co
     The earliest payment per pair comes from a map-side combined ``min`` over
     (time, id), not a window, so a hot pair is never gathered in one task.
     """
-    from payrisk.operators.prefix import event_micros, null_safe_key
-
     tmp, names = null_safe_key(df, [key, other], "_fo")
     firsts = (tmp.groupBy(*names)
               .agg(F.min(F.struct(event_micros(time_col).alias("t"), F.col(id_col).alias("i"))).alias("_m"))
@@ -116,3 +114,26 @@ def point_in_time_stats(df: DataFrame, key: str = "buyer_email", prefix: str = "
             .withColumn(f"{prefix}_avg_price",
                         F.when(F.col("_n") > 0, F.col("_amount").cast("double") / F.col("_n")))
             .drop("_n", "_amount", "_first_merchant", "_first_card"))
+
+
+def _so_far(df: DataFrame, key: str) -> DataFrame:
+    """Payments, their amount and distinct merchants of the key, up to and including each payment."""
+    firsts = first_occurrence_flag(df.select("payment_id", "payment_time", "price", key, "merchant_id"), key, "merchant_id", "_first")
+    own = firsts.withColumn("_price", F.coalesce("price", F.lit(0)).cast("decimal(38,6)"))
+    earlier = prior_totals(own, key, {"_n": F.lit(1).cast("long"), "_amount": F.col("_price"), "_merchants": F.col("_first")})
+    return earlier.select("payment_id", "price", (F.col("_n") + 1).alias("_n"), (F.col("_amount") + F.col("_price")).cast("double").alias("_amount"),
+                          (F.col("_merchants") + F.col("_first")).alias("_merchants"))
+
+
+def email_so_far(df: DataFrame, key: str = "buyer_email") -> DataFrame:
+    """The email statistics of the v2 profile over payments up to and including the row."""
+    mean = F.col("_amount") / F.col("_n")
+    return _so_far(df, key).select(
+        "payment_id", F.col("_n").alias("email_total_txn_count"), mean.alias("email_avg_price"), F.col("_merchants").alias("email_unique_merchants"),
+        flag(F.col("_n") == 1).alias("is_new_email"), F.try_divide(F.abs(F.col("price") - mean), mean + F.lit(EPS)).alias("price_deviation_from_avg"))
+
+
+def card_so_far(df: DataFrame, key: str = "card_identifier") -> DataFrame:
+    """The card statistics of the v2 profile over payments up to and including the row."""
+    return _so_far(df, key).select("payment_id", F.col("_n").alias("card_total_txn_count"), F.col("_merchants").alias("card_unique_merchants"),
+                                   flag(F.col("_n") == 1).alias("is_new_card"))

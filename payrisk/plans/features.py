@@ -1,6 +1,7 @@
-"""The feature tables: the ``v2`` profile (64 columns) and the ``advanced`` profile (92).
+"""The feature tables: the ``v2`` profile (64 columns), the ``advanced`` profile (92) and ``point_in_time``.
 
-Both are one builder with two configurations.  Row features are projections of
+All are one builder.  ``point_in_time`` has the columns of ``v2``, but its email and card statistics
+cover only payments up to and including the row, so later payments never change it.  Row features are projections of
 the payment row; each history, velocity and entity family is computed on a
 narrow projection and joined back on ``payment_id`` (the base is already
 hash-partitioned on it by the deduplication), so the plan has one exchange
@@ -24,11 +25,12 @@ from payrisk.functions.rowwise import (
 )
 from payrisk.operators import entity, history, velocity
 from payrisk.operators.identifiers import IDENTIFIER_COLUMNS, drop_identifiers
-from payrisk.session import job_dir
+from payrisk.session import result_dir
 from payrisk.sources import sinks
 from payrisk.sources.tables import PAYMENT_COLUMNS, load_payments
 
-PROFILES = ("v2", "advanced")
+POINT_IN_TIME = "point_in_time"
+PROFILES = ("v2", "advanced", POINT_IN_TIME)
 INTERACTIONS = ("new_email_and_card", "night_weekend", "foreign_buyer_and_card", "high_vel_with_fraud_history",
                 "cross_border_large_txn")
 
@@ -60,9 +62,12 @@ def build_features(payments: DataFrame, profile: str = "v2", keep_id: bool = Fal
         velocity.email_velocity(narrow, advanced=adv),
         velocity.card_velocity(narrow, advanced=adv),
         velocity.merchant_velocity(narrow),
-        entity.email_profile(narrow, advanced=adv).drop("buyer_email"),
-        entity.card_profile(narrow, advanced=adv).drop("card_identifier", "bin_first_4"),
     ]
+    if profile == POINT_IN_TIME:
+        parts += [history.email_so_far(narrow), history.card_so_far(narrow)]
+    else:
+        parts += [entity.email_profile(narrow, advanced=adv).drop("buyer_email"),
+                  entity.card_profile(narrow, advanced=adv).drop("card_identifier", "bin_first_4")]
     if adv:
         parts += [entity.merchant_profile(narrow).drop("merchant_id"), entity.link_degrees(narrow)]
     out = base
@@ -85,7 +90,7 @@ def build_features(payments: DataFrame, profile: str = "v2", keep_id: bool = Fal
 def write_features(spark: SparkSession, payments: DataFrame, data_dir: str, profile: str = "v2",
                    keep_id: bool = False) -> str:
     """Write the feature table once as Snappy Parquet under the job folder; returns its path."""
-    folder = job_dir(spark, f"features_{profile}", data_dir)
+    folder = result_dir(spark, f"features_{profile}", data_dir, "payments")
     unit = "with_id" if keep_id else "table"
     return sinks.write_unit(spark, build_features(payments, profile, keep_id), folder, f"{folder}/_ledger",
                             unit, compression="snappy")

@@ -2,8 +2,8 @@
 
 Each job validates rows against explicit rules, sends rejected rows to a
 quarantine table with the rule they broke, drops repeated deliveries and
-writes the clean table once (see :mod:`payrisk.sources.sinks`), so a rerun or
-a restart after a failure leaves exactly one copy of every row.
+writes the clean table once for each state of its input, so a rerun or a restart after
+a failure leaves exactly one copy of every row, and a grown table is read anew.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from payrisk.session import job_dir
+from payrisk.session import result_dir
 from payrisk.sources import sinks
 from payrisk.sources.tables import (
     MODEL_SCORES_SCHEMA,
@@ -50,7 +50,7 @@ def split_payments(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def ingest_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate, quarantine, deduplicate and write the clean feed partitioned by payment day."""
-    folder = job_dir(spark, "ingest_payments", data_dir)
+    folder = result_dir(spark, "ingest_payments", data_dir, "payments")
     ledger = f"{folder}/_ledger"
     accepted, rejected = split_payments(read_payments(spark, data_dir))
     sinks.write_unit(spark, rejected, folder, ledger, "quarantine")
@@ -67,7 +67,7 @@ def score_rejection() -> Column:
 
 def ingest_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct scoring rows; rows without a usable score or decision go to quarantine."""
-    folder = job_dir(spark, "ingest_model_scores", data_dir)
+    folder = result_dir(spark, "ingest_model_scores", data_dir, "model_scores")
     ledger = f"{folder}/_ledger"
     cols = [f.name for f in MODEL_SCORES_SCHEMA.fields]
     d = read_model_scores(spark, data_dir).dropDuplicates(["payment_id", "model_version"]) \
@@ -80,7 +80,7 @@ def ingest_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_time_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the training (before the cutoff) and test sets, all payment columns, and list the split."""
-    folder = job_dir(spark, "write_time_split", data_dir)
+    folder = result_dir(spark, "write_time_split", data_dir, "payments")
     ledger = f"{folder}/_ledger"
     valid = clean_payments(read_payments(spark, data_dir)).select(*PAYMENT_COLUMNS)
     train = sinks.write_unit(spark, valid.filter(F.col("payment_date") < cutoff_time()), folder, ledger, "train")

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payrisk.operators import evaluation as ev
-from payrisk.session import job_dir
+from payrisk.session import result_dir
 from payrisk.sources import sinks
 from payrisk.sources.tables import load_scores
 
@@ -52,7 +52,7 @@ def reports(tuned: DataFrame, chosen: DataFrame, curve: DataFrame) -> dict[str,
 
 def optimize_precision(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tuned predictions per scored payment and model version; reports written alongside."""
-    folder = job_dir(spark, "optimize_precision", data_dir)
+    folder = result_dir(spark, "optimize_precision", data_dir, "model_scores")
     ledger = f"{folder}/_ledger"
     scores = load_scores(spark, data_dir, require_decision=False)
     tuned, chosen, curve = tune(scores)

@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 
 from payrisk.operators import screening as sc
 from payrisk.plans.features import features_v2
-from payrisk.session import job_dir
+from payrisk.session import result_dir
 from payrisk.sources import sinks
 
 IGNORED = ("is_fraud_transaction", "payment_date", "merchant_id", "payment_id")
@@ -47,7 +47,7 @@ def separation_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank every numeric and categorical feature of the v2 table against the fraud label."""
     feats = features_v2(spark, data_dir)
     numeric, categorical = columns_by_type(feats)
-    folder = job_dir(spark, "separation_analysis", data_dir)
+    folder = result_dir(spark, "separation_analysis", data_dir, "payments")
     book = f"{folder}/_ledger"
     anova = sc.anova_ranking(feats, tuple(numeric))
     chi = sc.chi_square_ranking(feats, tuple(categorical))

@@ -1,118 +1,51 @@
-"""A payment store keyed by ``payment_id``, kept current by merging one payment day at a time.
+"""A payment store keyed by ``payment_id``, kept current by merging payment days.
 
-Plain Parquet has no in-place update, so the store is log-structured: a base
-load plus one delta per merge, each row tagged with the merge's sequence
-number.  Reading the store keeps, per ``payment_id``, the row of the latest
-merge -- one map-side combined aggregation on an evenly spread key -- so a
-replayed or repeated delivery replaces a row instead of adding one.  A merge
-writes only its own day, never the whole store; :func:`compact` folds the
-deltas into a new base when their number grows.
-
-Every merge is one unit in the store's ledger (:mod:`payrisk.sources.sinks`):
-a restart skips the days already recorded and resumes at the first unmerged
-day, and merging a day again changes nothing.
+The store is one Parquet table.  A merge joins it with the rows of the days that
+are new or have changed, keeps for each ``payment_id`` the row of the latest
+day merged, and writes the result as a new table.  A day is recognised by the number and a
+hash of its payments, so a repeated merge changes nothing, while late payments
+of a day that was merged before bring that day in again.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payrisk.session import job_dir
 from payrisk.sources import sinks
-from payrisk.sources.tables import CUTOFF, PAYMENT_COLUMNS, clean_payments, payment_days, read_payments
-
-SEQ = "_merge_seq"
-# Merges after which the job folds the deltas into a new base.
-COMPACT_EVERY = 64
-
-
-def _units(spark: SparkSession, ledger: str) -> dict[str, str]:
-    return sinks.read_ledger(spark, ledger)
+from payrisk.sources.tables import CUTOFF, PAYMENT_COLUMNS, clean_payments, read_payments
 
+DAY = "_day"
+FIRST_LOAD = "first load"
 
-def _seq(unit: str) -> int:
-    return int(unit.split(" ", 1)[0])
-
-
-def merge(spark: SparkSession, folder: str, rows: DataFrame, name: str, force: bool = False,
-          done: dict[str, str] | None = None) -> str:
-    """Merge ``rows`` (all payment columns) into the store as the unit ``name``.
-
-    A unit already in the ledger is skipped unless ``force`` is set; a forced
-    merge is recorded as a new, later merge of the same rows.  ``done`` is the
-    ledger as already read by the caller; it is updated in place.
-    """
-    ledger = f"{folder}/_ledger"
-    if done is None:
-        done = _units(spark, ledger)
-    named = [u for u in done if u.split(" ", 1)[1] == name]
-    if named and not force:
-        return done[named[0]]
-    seq = max((_seq(u) for u in done), default=-1) + 1
-    unit = f"{seq:08d} {name}"
-    path = sinks.new_attempt(f"{folder}/{unit.replace(' ', '_')}")
-    (rows.select(*PAYMENT_COLUMNS).withColumn(SEQ, F.lit(seq).cast("long"))
-     .write.mode("errorifexists").parquet(path))
-    sinks.record(spark, ledger, unit, path)
-    done[unit] = path
-    return path
 
+def merge(stored: DataFrame | None, incoming: DataFrame) -> DataFrame:
+    """The store after taking in ``incoming``, whose ``_day`` tells which of several rows of one id is the latest."""
+    rows = incoming.select(DAY, *PAYMENT_COLUMNS)
+    if stored is not None:
+        rows = rows.unionByName(stored.select(F.lit("").alias(DAY), *PAYMENT_COLUMNS))
+    others = [c for c in PAYMENT_COLUMNS if c != "payment_id"]
+    latest = rows.groupBy("payment_id").agg(F.max_by(F.struct(*others), DAY).alias("row"))
+    return latest.select("payment_id", "row.*").select(*PAYMENT_COLUMNS)
 
-def merged_names(spark: SparkSession, folder: str) -> set[str]:
-    return {u.split(" ", 1)[1] for u in _units(spark, f"{folder}/_ledger")}
 
-
-def read_store(spark: SparkSession, folder: str) -> DataFrame:
-    """The current store: per payment_id the row of its latest merge."""
-    done = _units(spark, f"{folder}/_ledger")
-    if not done:
-        raise RuntimeError(f"nothing merged into {folder}")
-    snapshots = [u for u in done if u.split(" ", 1)[1].startswith("snapshot")]
-    start = max((_seq(u) for u in snapshots), default=-1)
-    paths = [p for u, p in sorted(done.items()) if _seq(u) >= start]
-    rows = spark.read.parquet(*paths)
-    if start >= 0:
-        rows = rows.filter(F.col(SEQ) >= start)
-    latest = rows.groupBy("payment_id").agg(
-        F.max_by(F.struct(*[c for c in PAYMENT_COLUMNS if c != "payment_id"]), F.col(SEQ)).alias("_r"))
-    return latest.select("payment_id", "_r.*").select(*PAYMENT_COLUMNS)
-
-
-def compact(spark: SparkSession, folder: str) -> str:
-    """Fold all merges so far into one new base (recorded as the next merge)."""
-    current = read_store(spark, folder)
-    seq = max(_seq(u) for u in _units(spark, f"{folder}/_ledger"))
-    return merge(spark, folder, current, f"snapshot@{seq:08d}")
-
-
-def _day_rows(raw: DataFrame, day: str | None, before: str | None = None) -> DataFrame:
-    """Valid distinct payments of one day (or before a time); the range reaches the scan as a string filter."""
-    if day is not None:
-        nxt = (dt.date.fromisoformat(day) + dt.timedelta(days=1)).isoformat()
-        raw = raw.filter((F.col("payment_date") >= F.lit(day)) & (F.col("payment_date") < F.lit(nxt)))
-    if before is not None:
-        raw = raw.filter(F.col("payment_date") < F.lit(before))
-    return clean_payments(raw)
-
-
-def upsert_payment_store(spark: SparkSession, data_dir: str, cutoff: str = CUTOFF,
-                         compact_every: int = COMPACT_EVERY) -> DataFrame:
-    """Load the training period, then merge each later payment day in order; return the store."""
+def upsert_payment_store(spark: SparkSession, data_dir: str, cutoff: str = CUTOFF) -> DataFrame:
+    """Load the payments before ``cutoff``, merge each later day that is new or has changed, and return the store."""
     folder = job_dir(spark, "upsert_payment_store", data_dir)
-    raw = read_payments(spark, data_dir)
-    done = _units(spark, f"{folder}/_ledger")
-    merge(spark, folder, _day_rows(raw, None, before=cutoff), "base", done=done)
-    days = [d.isoformat() for d in payment_days(raw, since=cutoff)]
-    since_compact = 0
-    for day in days:
-        if any(u.endswith(f" day={day}") for u in done):
-            continue
-        merge(spark, folder, _day_rows(raw, day), f"day={day}", done=done)
-        since_compact += 1
-        if since_compact >= compact_every:
-            compact(spark, folder)
-            since_compact = 0
-    return read_store(spark, folder)
+    ledger = f"{folder}/_ledger"
+    day = F.when(F.col("payment_date") < F.to_timestamp(F.lit(cutoff)), F.lit(FIRST_LOAD)).otherwise(
+        F.date_format("payment_date", "yyyy-MM-dd"))
+    payments = clean_payments(read_payments(spark, data_dir)).select(F.when(day == FIRST_LOAD, F.lit(" ")).otherwise(day).alias(DAY), *PAYMENT_COLUMNS)
+    content = F.sum(F.xxhash64(*PAYMENT_COLUMNS).cast("decimal(38,0)"))
+    days = {r[DAY]: f"day={r[DAY].strip() or FIRST_LOAD} {r.n} {r.content}"
+            for r in payments.groupBy(DAY).agg(F.count(F.lit(1)).alias("n"), content.alias("content")).collect()}
+    merged = sinks.read_ledger(spark, ledger)
+    due = sorted(d for d, unit in days.items() if unit not in merged)
+    if due:
+        path = sinks.new_attempt(f"{folder}/store")
+        stored = spark.read.parquet(max(merged.values())) if merged else None
+        merge(stored, payments.where(F.col(DAY).isin(due))).write.parquet(path)
+        sinks.record_all(spark, ledger, [days[d] for d in due], path)
+        merged = {"": path}
+    return spark.read.parquet(max(merged.values())) if merged else payments.drop(DAY)

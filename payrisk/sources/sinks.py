@@ -58,8 +58,14 @@ def read_ledger(spark: SparkSession, ledger: str) -> dict[str, str]:
 
 
 def record(spark: SparkSession, ledger: str, unit: str, path: str) -> None:
-    row = [(unit, path, int(time.time() * 1000))]
-    spark.createDataFrame(row, LEDGER_SCHEMA).coalesce(1).write.mode("append").parquet(ledger)
+    record_all(spark, ledger, [unit], path)
+
+
+def record_all(spark: SparkSession, ledger: str, units: list[str], path: str) -> None:
+    """Record several units that one attempt finished, all or none of them."""
+    now = int(time.time() * 1000)
+    rows = [(unit, path, now) for unit in units]
+    spark.createDataFrame(rows, LEDGER_SCHEMA).coalesce(1).write.mode("append").parquet(ledger)
 
 
 def write_unit(spark: SparkSession, df: DataFrame, folder: str, ledger: str, unit: str,
@@ -75,8 +81,3 @@ def write_unit(spark: SparkSession, df: DataFrame, folder: str, ledger: str, uni
     writer.save(path)
     record(spark, ledger, unit, path)
     return path
-
-
-def write_csv(df: DataFrame, path: str) -> None:
-    """Headed CSV, empty field for null (the results format of the reports)."""
-    df.write.mode("errorifexists").option("header", True).csv(path)

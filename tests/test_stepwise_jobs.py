@@ -2,18 +2,22 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from payrisk.jobs import features as fj
 from payrisk.operators import velocity
-from payrisk.plans import incremental, store
-from payrisk.session import job_dir
-from payrisk.sources.tables import PAYMENT_COLUMNS, load_payments
+from payrisk.plans import features as feature_tables
+from payrisk.plans import incremental, ingest, model_store, store, training
+from payrisk.plans.features import POINT_IN_TIME, build_features
+from payrisk.sources.tables import PAYMENT_COLUMNS, cutoff_time, load_payments
 from payrisk.streaming import history as sh
+from payrisk.streaming import scoring
 from tests.feed_rows import write_feed
 
 
@@ -57,26 +61,30 @@ def test_incremental_history_equals_batch_and_reruns_are_no_ops(spark, table_dir
     assert again.count() == out.count()
 
 
-def test_store_equals_full_load_and_a_repeated_merge_changes_nothing(spark, table_dir):
-    out = store.upsert_payment_store(spark, table_dir)
-    full = load_payments(spark, table_dir).select(*PAYMENT_COLUMNS)
-    _same(out, full)
-    folder = job_dir(spark, "upsert_payment_store", table_dir)
-    raw = spark.read.parquet(f"{table_dir}/payments.parquet")
-    store.merge(spark, folder, store._day_rows(raw, "2024-09-01"), "day=2024-09-01", force=True)
-    _same(store.read_store(spark, folder), full)
-
-
-def test_live_velocity_counts_equal_batch(spark, feed_dir, table_dir):
-    out = sh.streaming_velocity_counts(spark, feed_dir, files_per_batch=1)
-    _same(out, _batch_history(spark, table_dir).select("payment_id", "payment_time", "email_txn_last_1h",
-                                                       "card_txn_last_1h"))
-    assert sh.streaming_velocity_counts(spark, feed_dir, files_per_batch=1).count() == out.count()
-
-
-def test_live_prior_fraud_counts_equal_batch(spark, feed_dir, table_dir):
-    out = sh.streaming_prior_fraud_counts(spark, feed_dir, files_per_batch=2)
-    _same(out, _batch_history(spark, table_dir).select("payment_id", "payment_time", *sh.STREAM_FRAUD_KEYS))
+def test_results_follow_a_growing_feed(spark):
+    """After every delivery each job gives the batch result over all payments delivered so far, late ones too."""
+    feed, whole = tempfile.mkdtemp(prefix="run-live-"), tempfile.mkdtemp(prefix="run-grown-")
+    rows = pq.read_table(os.path.join(write_feed(tempfile.mkdtemp(prefix="run-all-")), "payments.parquet"))
+    os.makedirs(f"{whole}/payments.parquet")
+    for part in range(2):
+        delivered = rows.slice(part * 210, 210)
+        pq.write_table(delivered, f"{feed}/payments-{part}.parquet")
+        pq.write_table(delivered, f"{whole}/payments.parquet/{part}.parquet")
+        batch = _batch_history(spark, whole)
+        _same(sh.streaming_velocity_counts(spark, feed), batch.select("payment_id", "payment_time", "email_txn_last_1h", "card_txn_last_1h"))
+        _same(sh.streaming_prior_fraud_counts(spark, feed), batch.select("payment_id", "payment_time", *sh.STREAM_FRAUD_KEYS))
+        full = load_payments(spark, whole).select(*PAYMENT_COLUMNS)
+        _same(store.upsert_payment_store(spark, whole), full)
+        _same(store.upsert_payment_store(spark, whole), full)
+        _same(ingest.ingest_payments(spark, whole), full)
+        assert feature_tables.features_v2(spark, whole).count() == full.count()
+
+
+def test_merged_rows_replace_stored_ones(spark, table_dir):
+    rows = load_payments(spark, table_dir).select(*PAYMENT_COLUMNS).limit(20)
+    incoming = rows.limit(5).withColumn("price", F.lit(-1.0))
+    merged = store.merge(rows, incoming.withColumn("_day", F.lit("2024-09-01")).unionByName(incoming.withColumn("price", F.lit(-2.0)).withColumn("_day", F.lit("2024-09-02"))))
+    assert merged.count() == 20 and merged.where("price = -2").count() == 5 and merged.where("price = -1").count() == 0
 
 
 def test_live_velocity_alerts_equal_batch(spark, feed_dir, table_dir):
@@ -88,18 +96,31 @@ def test_live_velocity_alerts_equal_batch(spark, feed_dir, table_dir):
     _same(out, batch.select("payment_id", "buyer_email", "payment_time", "count_1h"))
 
 
-def test_live_scoring_scores_each_test_payment_once(spark, feed_dir, table_dir):
-    from payrisk.streaming import scoring
-    from payrisk.sources.tables import cutoff_time
-
-    out = scoring.streaming_scoring(spark, feed_dir, model_data_dir=table_dir, files_per_batch=2, rounds=5)
-    due = fj.payments(spark, table_dir).filter(F.col("payment_time") >= cutoff_time())
-    assert out.count() == out.select("payment_id").distinct().count() == due.count()
-    _, _, threshold = scoring.saved_model(spark, table_dir, rounds=5)
-    p = F.col("fraud_probability")
-    assert out.filter((p < 0) | (p > 1) | p.isNull()).count() == 0
-    assert out.filter(F.col("decision") != (p >= F.lit(threshold)).cast("long")).count() == 0
-    expected_band = F.when(p > 0.98, "block").when(p >= 0.5, "review").otherwise("allow")
-    assert out.filter(F.col("band") != expected_band).count() == 0
-    again = scoring.streaming_scoring(spark, feed_dir, model_data_dir=table_dir, files_per_batch=2, rounds=5)
-    assert again.count() == out.count()
+def test_point_in_time_scores_agree_live_and_after_later_payments(spark, feed_dir, table_dir):
+    preds = training.point_in_time_model(spark, table_dir, rounds=5)
+    due = fj.payments(spark, table_dir).where(F.col("payment_time") >= cutoff_time())
+    assert preds.count() == due.count() and preds.select("threshold").distinct().count() == 1
+    batch = {r.payment_id: r.fraud_probability for r in preds.collect()}
+    live = scoring.streaming_scoring(spark, feed_dir, model_data_dir=table_dir, files_per_batch=2, rounds=5).collect()
+    assert {r.payment_id: pytest.approx(r.fraud_probability, abs=1e-9) for r in live} == batch
+    threshold = preds.first().threshold
+    assert all(r.decision == (r.fraud_probability >= threshold) and r.band == ("block" if r.fraud_probability > 0.98 else "review" if r.fraud_probability >= 0.5 else "allow") for r in live)
+    # Without the payments of the last day, those before keep their scores.
+    earlier = load_payments(spark, table_dir).where("payment_date < '2024-09-02 00:00:00'")
+    features = build_features(earlier, POINT_IN_TIME, keep_id=True).where(F.col("payment_date") >= cutoff_time())
+    again = training.score_features(features, training.saved_model(spark, table_dir, POINT_IN_TIME, 5)).collect()
+    assert again and all(abs(batch[r.payment_id] - r.fraud_probability) < 1e-9 for r in again)
+
+
+def test_saved_model_scores_added_payments(spark):
+    grown = tempfile.mkdtemp(prefix="run-new-")
+    rows = pq.read_table(os.path.join(write_feed(tempfile.mkdtemp(prefix="run-all-")), "payments.parquet"))
+    os.makedirs(f"{grown}/payments.parquet")
+    pq.write_table(rows.slice(0, 300), f"{grown}/payments.parquet/0.parquet")
+    first = training.score_new_payments(spark, grown, rounds=3)
+    before, trained = first.count(), model_store.latest(spark, grown, "v2_3")
+    pq.write_table(rows.slice(300), f"{grown}/payments.parquet/1.parquet")
+    after = training.score_new_payments(spark, grown, rounds=3)
+    assert after.count() == load_payments(spark, grown).where(F.col("payment_date") >= cutoff_time()).count() > before
+    assert model_store.latest(spark, grown, "v2_3") == trained
+    assert training.score_new_payments(spark, grown, rounds=3).count() == after.count()
