@@ -22,6 +22,7 @@ from payrisk.functions.rowwise import (
 from payrisk.jobs.common import VALID_PAYMENTS_SQL, payments
 from payrisk.operators import entity, history, velocity
 from payrisk.operators.identifiers import IDENTIFIER_COLUMNS, drop_identifiers as drop_ids
+from payrisk.sources.tables import read_fraud_reports
 
 # ---------------------------------------------------------------- row features
 
@@ -400,6 +401,36 @@ SELECT payment_id, CAST(ne * nc AS TINYINT) AS new_email_and_card, CAST(night *
 FROM f
 """
 
+
+def label_delayed_prior_fraud_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Earlier frauds of each payment's merchant, email, card, BIN prefix and city that were known at its time."""
+    return history.known_fraud_counts(payments(spark, data_dir), read_fraud_reports(spark, data_dir))
+
+
+_KNOWN = "(SELECT count(*) FROM f WHERE f.{k} IS NOT DISTINCT FROM v.{k} AND f.known_at <= v.payment_time " \
+         "AND (f.payment_time, f.payment_id) < (v.payment_time, v.payment_id))"
+
+LABEL_DELAYED_PRIOR_FRAUD_COUNTS_SQL = VALID_PAYMENTS_SQL + """
+, r AS (SELECT payment_id, min(reported_at) AS known_at FROM fraud_reports GROUP BY 1),
+f AS (SELECT v.*, r.known_at FROM v JOIN r USING (payment_id) WHERE is_fraud_transaction = 1)
+SELECT payment_id, """ + ", ".join(f"{_KNOWN.format(k=key)} AS {name}" for name, key in history.KNOWN_FRAUD_KEYS.items()) + " FROM v"
+
+
+def point_in_time_card_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Leak-free card statistics over earlier payments only."""
+    return history.point_in_time_card_stats(payments(spark, data_dir))
+
+
+POINT_IN_TIME_CARD_STATS_SQL = VALID_PAYMENTS_SQL + """
+, f AS (SELECT *, row_number() OVER (PARTITION BY card_identifier, merchant_id ORDER BY payment_time, payment_id) = 1 AS first FROM v),
+c AS (
+  SELECT payment_id, count(*) OVER card AS card_prior_txn_count, count(*) FILTER (WHERE first) OVER card AS card_prior_unique_merchants,
+    count(*) OVER (PARTITION BY bin_first_4 ORDER BY payment_time, payment_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS bin_prior_txn_count
+  FROM f WINDOW card AS (PARTITION BY card_identifier ORDER BY payment_time, payment_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+)
+SELECT *, CAST(card_prior_txn_count = 0 AS TINYINT) AS is_first_card_payment FROM c
+"""
+
 # ---------------------------------------------------------------- alerts and samples
 
 # More than this many other payments of one email within an hour raise an alert.

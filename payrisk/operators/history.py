@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from payrisk.functions.rowwise import EPS, flag
-from payrisk.operators.prefix import HOUR_SECONDS, event_micros, null_safe_key, prior_totals
+from payrisk.operators.prefix import HOUR_SECONDS, event_micros, null_safe_key, prior_totals, running_totals, time_bucket
 from payrisk.sources.tables import LABEL
 
 # Output column per history key (all profiles use the first three).
@@ -137,3 +137,44 @@ def card_so_far(df: DataFrame, key: str = "card_identifier") -> DataFrame:
     """The card statistics of the v2 profile over payments up to and including the row."""
     return _so_far(df, key).select("payment_id", F.col("_n").alias("card_total_txn_count"), F.col("_merchants").alias("card_unique_merchants"),
                                    flag(F.col("_n") == 1).alias("is_new_card"))
+
+
+KNOWN_FRAUD_KEYS = {
+    "merchant_known_fraud_count": "merchant_id",
+    "email_known_fraud_count": "buyer_email",
+    "card_known_fraud_count": "card_identifier",
+    "bin_known_fraud_count": "bin_first_4",
+    "city_known_fraud_count": "buyer_city",
+}
+
+
+def known_fraud_counts(df: DataFrame, reports: DataFrame, keys: dict[str, str] | None = None, label: str = LABEL) -> DataFrame:
+    """``payment_id`` and, per key, the earlier frauds that had been reported by the payment's time.
+
+    Two clocks meet in one running total.  A fraud reported by its own time counts from its payment on; any
+    other is an event of its own at the time of its first report (``payment_id``, ``reported_at`` in
+    ``reports``), ahead of payments in the same instant.  Only keys with a reported fraud are totalled; all others have 0.
+    """
+    keys = keys or KNOWN_FRAUD_KEYS
+    first = reports.groupBy("payment_id").agg(F.min("reported_at").alias("_known_at"))
+    frauds = df.where(F.col(label) == 1).join(first, "payment_id")
+    at_once = F.col("_known_at") <= F.col("payment_time")
+    out = df.select("payment_id")
+    for name, key in keys.items():
+        known = frauds.select(F.col(key).alias("_k")).distinct()
+        rows = df.select("payment_id", "payment_time", key).join(known, F.col(key).eqNullSafe(F.col("_k")), "left_semi")
+        rows = rows.join(frauds.where(at_once).select("payment_id", F.lit(1).cast("long").alias("_one")), "payment_id", "left")
+        payments = rows.select("payment_id", key, event_micros("payment_time").alias("_us"), F.lit(1).alias("_rank"), F.coalesce("_one", F.lit(0)).cast("long").alias("_one"))
+        late = frauds.where(~at_once).select("payment_id", key, event_micros("_known_at").alias("_us"), F.lit(0).alias("_rank"), F.lit(1).cast("long").alias("_one"))
+        totals = running_totals(payments.unionByName(late), [key], {name: F.col("_one")}, time_bucket(F.col("_us")), [F.col("_us"), F.col("_rank"), F.col("payment_id")])
+        out = out.join(totals.where("_rank = 1").select("payment_id", name), "payment_id", "left")
+    return out.fillna(0, list(keys))
+
+
+def point_in_time_card_stats(df: DataFrame) -> DataFrame:
+    """Earlier payments and distinct merchants of the card, and earlier payments of its BIN prefix."""
+    first = first_occurrence_flag(df.select("payment_id", "payment_time", "card_identifier", "merchant_id"), "card_identifier", "merchant_id", "_first")
+    card = prior_totals(first, "card_identifier", {"card_prior_txn_count": F.lit(1).cast("long"), "card_prior_unique_merchants": F.col("_first")})
+    prefix = prior_totals(df.select("payment_id", "payment_time", "bin_first_4"), "bin_first_4", {"bin_prior_txn_count": F.lit(1).cast("long")})
+    return card.join(prefix.select("payment_id", "bin_prior_txn_count"), "payment_id").select(
+        "payment_id", "card_prior_txn_count", "card_prior_unique_merchants", flag(F.col("card_prior_txn_count") == 0).alias("is_first_card_payment"), "bin_prior_txn_count")

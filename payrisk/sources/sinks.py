@@ -16,6 +16,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from payrisk.session import shared_dir
+
 LEDGER_SCHEMA = T.StructType([
     T.StructField("unit", T.StringType()),
     T.StructField("path", T.StringType()),
@@ -81,3 +83,10 @@ def write_unit(spark: SparkSession, df: DataFrame, folder: str, ledger: str, uni
     writer.save(path)
     record(spark, ledger, unit, path)
     return path
+
+
+def written(df: DataFrame, name: str) -> DataFrame:
+    """``df`` as a table in the cluster's shared folder: lineage ends there, and a lost executor costs nothing."""
+    path = f"{shared_dir(df.sparkSession)}/payrisk/steps/{name}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

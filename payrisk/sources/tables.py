@@ -78,6 +78,12 @@ CATEGORY_CODES_SCHEMA = T.StructType([
     T.StructField("code", T.LongType()),
 ])
 
+FRAUD_REPORTS_SCHEMA = T.StructType([
+    T.StructField("payment_id", T.LongType()),
+    T.StructField("report_type", T.StringType()),
+    T.StructField("reported_at", T.TimestampType()),
+])
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Location of one table inside a data folder."""
@@ -112,6 +118,11 @@ def read_category_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(CATEGORY_CODES_SCHEMA).parquet(table_path(data_dir, "category_codes"))
 
 
+def read_fraud_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    ensure_utc(spark)
+    return spark.read.schema(FRAUD_REPORTS_SCHEMA).parquet(table_path(data_dir, "fraud_reports"))
+
+
 def distinct_payments(raw: DataFrame) -> DataFrame:
     """Repeated deliveries once (copies share their ``payment_id``)."""
     return raw.dropDuplicates(["payment_id"])

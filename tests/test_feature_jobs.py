@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from payrisk.jobs import features as fj
+from payrisk.operators import history
 from tests.oracle import assert_matches
 
 KEYED = [
@@ -22,6 +24,8 @@ KEYED = [
     ("card_profile_stats", fj.card_profile_stats, fj.CARD_PROFILE_STATS_SQL),
     ("merchant_profile_stats", fj.merchant_profile_stats, fj.MERCHANT_PROFILE_STATS_SQL),
     ("email_card_links", fj.email_card_links, fj.EMAIL_CARD_LINKS_SQL),
+    ("label_delayed_prior_fraud_counts", fj.label_delayed_prior_fraud_counts, fj.LABEL_DELAYED_PRIOR_FRAUD_COUNTS_SQL),
+    ("point_in_time_card_stats", fj.point_in_time_card_stats, fj.POINT_IN_TIME_CARD_STATS_SQL),
     ("interaction_flags", fj.interaction_flags, fj.INTERACTION_FLAGS_SQL),
 ]
 
@@ -49,3 +53,16 @@ def test_feature_sample_is_seeded_and_whole(spark, sf_small):
     assert ids_a == sorted(r.payment_id for r in b.collect())
     everything = fj.feature_sample(spark, sf_small, n=10_000_000)
     assert everything.count() == fj.payments(spark, sf_small).count()
+
+
+def test_frauds_count_from_their_first_report(spark):
+    """Made-up payments of one merchant, with ties between payments and reports."""
+    rows = [(1, 10, 1), (2, 20, 1), (3, 20, 0), (4, 30, 1), (5, 30, 0), (6, 40, 0), (7, 50, 0)]
+    reports = [(1, 20), (1, 45), (2, 20), (4, 50), (4, 60), (99, 1)]
+    p = spark.createDataFrame(rows, "payment_id long, t long, is_fraud_transaction long").withColumn("payment_time", F.timestamp_seconds("t"))
+    r = spark.createDataFrame(reports, "payment_id long, t long").select("payment_id", F.timestamp_seconds("t").alias("reported_at"))
+    known = {i: min((t for j, t in reports if j == i), default=1000) for i, _, y in rows if y}
+    expected = {i: sum(known[j] <= t and (u, j) < (t, i) for j, u, y in rows if y) for i, t, _ in rows}
+    for merchant in ("1", "CAST(NULL AS int)"):
+        out = history.known_fraud_counts(p.withColumn("merchant_id", F.expr(merchant)), r, {"n": "merchant_id"})
+        assert {x.payment_id: x.n for x in out.collect()} == expected
