@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import os
-import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from payrisk.session import shared_dir
+from payrisk.sources.sinks import written
+
+__all__ = ["BROADCAST_ROWS", "body", "frequent", "join_stats", "labelled_texts", "shuffle_partitions", "table", "tokenizer_file", "written"]
 
 #: A side of a join is broadcast only when it was counted and has no more rows than this.
 BROADCAST_ROWS = 500_000
@@ -23,14 +24,6 @@ def body(text_col: str) -> Column:
     return F.coalesce(F.col(text_col).cast("string"), F.lit(""))
 
 
-def written(df: DataFrame, name: str) -> DataFrame:
-    """``df`` as a table in the cluster's shared folder: lineage ends there, and a lost executor costs nothing."""
-    spark = df.sparkSession
-    path = f"{shared_dir(spark)}/payrisk/llm/{name}-{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
-
-
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """Path of a public tokenizer's file; the folder defaults to the one that ``TOKENIZER_DIR`` names."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
