@@ -16,12 +16,13 @@ that differ from a space and the text).  Rows that repeat an id are documents of
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import astuple, dataclass, fields
 from functools import lru_cache, reduce
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,11 +34,11 @@ from payrisk.llm.common import body, frequent, written
 FIRST_CUT, LAST_CUT = re.compile(r"(?<=\S) (?=\S)"), re.compile(r"(?s).*(?<=\S)( )(?=\S)")
 #: Bytes in a range of a long text, and fragments composed at once.
 RANGE_BYTES, COMPOSED = 1 << 15, 16
-#: Texts whose links are unpacked at once.
-ROWS_UNPACKED = 500
+#: Texts aligned and texts whose links are unpacked at once.
+TEXTS_AT_ONCE, ROWS_UNPACKED = 128, 500
 #: Pairs of ids whose counts are sent to all tasks, the most frequent ones; all others are joined.
 SENT_PAIRS = 2_000_000
-FRAGMENT = ("row_no long, no int, closed boolean, head string, tail string, n_a long, n_b long, n_groups long, n_links long, "
+FRAGMENT = ("closed boolean, head string, tail string, n_a long, n_b long, n_groups long, n_links long, "
             "groups string, links binary, changed boolean")
 
 
@@ -161,49 +162,41 @@ def align_texts(spark: SparkSession, docs: DataFrame, ranks_path: str, model_pat
     names = [f.name for f in fields(Fragment)]
     range_bytes, composed = RANGE_BYTES, COMPOSED
 
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row_no, text in zip(batch["row_no"], batch["text"]):
-                parts = byte_ranges(text, range_bytes)
-                yield pd.DataFrame({"row_no": row_no, "no": range(len(parts)), "part": parts})
-
-    def align_whole(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        aligner = _aligner(*files.value)
-        for batch in batches:
-            for begin in range(0, len(batch), 256):
-                few = batch.iloc[begin:begin + 256]
-                done = pd.DataFrame([astuple(aligner.complete(Fragment(head=text))) for text in few["text"]], columns=names)
-                yield done.assign(id=few["id"].to_numpy())
-
-    def align_range(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        aligner = _aligner(*files.value)
-        for batch in batches:
-            done = pd.DataFrame([astuple(aligner.fragment(text)) for text in batch["part"]], columns=names)
-            yield done.assign(row_no=batch["row_no"].to_numpy(), no=batch["no"].to_numpy())
-
-    def compose(parts: pd.DataFrame) -> pd.DataFrame:
-        aligner, ordered = _aligner(*files.value), parts.sort_values("no")
-        whole = reduce(aligner.compose, (Fragment(*values) for values in ordered[names].itertuples(index=False, name=None)))
-        return pd.DataFrame([astuple(whole)], columns=names).assign(row_no=parts["row_no"].iloc[0], no=ordered["no"].iloc[0] // composed)
-
-    def complete(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        aligner = _aligner(*files.value)
-        for batch in batches:
-            parts = (Fragment(*values) for values in batch[names].itertuples(index=False, name=None))
-            yield pd.DataFrame([astuple(aligner.complete(part)) for part in parts], columns=names).assign(id=batch["id"].to_numpy())
-
-    long = F.octet_length("text") > range_bytes
-    id_type = rows.schema["id"].dataType.simpleString()
-    result = FRAGMENT.replace("row_no long, no int", f"id {id_type}")
-    fragments = (rows.where(long).mapInPandas(cut, "row_no long, no int, part string")
-                 .repartition(F.col("row_no"), F.col("no")).mapInPandas(align_range, FRAGMENT))
+            for row in range(len(batch)):
+                parts = byte_ranges(batch["text"][row].as_py(), range_bytes)
+                same = [pa.array([value.as_py()] * len(parts), value.type) for value in (batch["row_no"][row], batch["id"][row])]
+                yield pa.RecordBatch.from_arrays([*same, pa.array(range(len(parts)), pa.int32()), pa.array(parts)], ["row_no", "id", "no", "part"])
+
+    def align(text_name: str, kept: list[str], whole: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+        def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            aligner = _aligner(*files.value)
+            for few in (batch.slice(begin, TEXTS_AT_ONCE) for batch in batches for begin in range(0, len(batch), TEXTS_AT_ONCE)):
+                texts = few[text_name].to_pylist()
+                done = [astuple(aligner.complete(Fragment(head=text)) if whole else aligner.fragment(text)) for text in texts]
+                yield pa.RecordBatch.from_arrays([*(few[name] for name in kept), *map(pa.array, zip(*done))], [*kept, *names])
+        return of
+
+    def compose(last: bool) -> Callable[[pd.DataFrame], pd.DataFrame]:
+        def of(parts: pd.DataFrame) -> pd.DataFrame:
+            aligner, ordered = _aligner(*files.value), parts.sort_values("no")
+            whole = reduce(aligner.compose, (Fragment(*values) for values in ordered[names].itertuples(index=False, name=None)))
+            result = pd.DataFrame([astuple(aligner.complete(whole) if last else whole)], columns=names)
+            return result.assign(row_no=parts["row_no"].iloc[0], id=parts["id"].iloc[0], no=ordered["no"].iloc[0] // composed)
+        return of
+
+    long, id_type = F.octet_length("text") > range_bytes, rows.schema["id"].dataType.simpleString()
+    part = f"row_no long, id {id_type}, no int, "
+    done = rows.where(~long).select("id", "text").mapInArrow(align("text", ["id"], True), f"id {id_type}, {FRAGMENT}")
+    fragments = (rows.where(long).mapInArrow(cut, part + "part string").repartition(F.col("row_no"), F.col("no"))
+                 .mapInArrow(align("part", ["row_no", "id", "no"], False), part + FRAGMENT))
     longest = rows.agg(F.max(F.octet_length("text"))).first()[0] or 0
     left = -(-longest // range_bytes)
     while left > 1:
-        fragments = fragments.groupBy("row_no", F.floor(F.col("no") / composed).alias("at")).applyInPandas(compose, FRAGMENT)
         left = -(-left // composed)
-    whole = fragments.join(rows.where(long).select("row_no", "id"), "row_no").mapInPandas(complete, result)
-    done = rows.where(~long).select("id", "text").mapInPandas(align_whole, result).unionByName(whole)
+        fragments = fragments.groupBy("row_no", F.floor(F.col("no") / composed).alias("at")).applyInPandas(compose(left == 1), part + FRAGMENT)
+    done = done.unionByName(fragments.drop("row_no", "no"))
     kept = ~F.col("changed")
     return done.select("id", *[F.when(kept, F.col(name)).otherwise(0).alias(name) for name in ("n_a", "n_b", "n_groups", "n_links")],
                        F.when(kept, F.rtrim("groups", F.lit(";"))).otherwise("").alias("groups"),
