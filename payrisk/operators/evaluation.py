@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from payrisk.functions.stats import ratio_or_null, ratio_or_zero
 from payrisk.operators.prefix import running_totals
+from payrisk.sources.sinks import written
 
 GROUP = "model_version"
 LABEL = "is_fraud_transaction"
@@ -54,9 +55,18 @@ def pr_curve(scores: DataFrame, group: str = GROUP, label: str = LABEL, score: s
     Also carries ``tp_at`` (frauds scored exactly at the threshold) and
     ``positives`` (all frauds of the group) for the step-sum metrics.
     """
-    points = (scores.groupBy(group, F.col(score).alias("threshold"))
-              .agg(F.count_if(_is_pos(label)).cast("long").alias("tp_at"),
-                   F.count_if(~_is_pos(label)).cast("long").alias("fp_at")))
+    return curve_of_points(score_points(scores, [group], label, score), group, buckets)
+
+
+def score_points(scores: DataFrame, groups: list[str], label: str = LABEL, score: str = SCORE) -> DataFrame:
+    """Frauds and other payments scored exactly at each distinct score; counts of separate rows add up."""
+    return (scores.groupBy(*groups, F.col(score).alias("threshold"))
+            .agg(F.count_if(_is_pos(label)).cast("long").alias("tp_at"),
+                 F.count_if(~_is_pos(label)).cast("long").alias("fp_at")))
+
+
+def curve_of_points(points: DataFrame, group: str = GROUP, buckets: int = SCORE_BUCKETS) -> DataFrame:
+    """The curve of :func:`pr_curve` from its points."""
     ranked = running_totals(points, [group], {"tp_above": F.col("tp_at"), "fp_above": F.col("fp_at")},
                             bucket=F.floor(-F.col("threshold") * F.lit(buckets)),
                             order=[F.col("threshold").desc()], mode="before")
@@ -117,6 +127,38 @@ def precision_target_choice(curve: DataFrame, target: float = PRECISION_TARGET,
             .select(group, F.coalesce(F.col("threshold"), F.lit(fallback)).alias("threshold")))
 
 
+def recalibrate_daily(scores: DataFrame, day: Column, target: float = PRECISION_TARGET) -> DataFrame:
+    """Each day's threshold, chosen as by :func:`precision_target_choice` on all earlier days, and its result on the day.
+
+    Scores are read once: counts per day and distinct score are copied to every later day and
+    added up there, so the work grows with distinct scores and days, not with payments.  A version's first day has no row.
+    """
+    points = written(score_points(scores.withColumn("payment_day", day), [GROUP, "payment_day"]), "daily-score-points")
+    days = F.broadcast(points.select(GROUP, F.col("payment_day").alias("judged_day")).distinct())     # a row per version and day
+    dated = F.concat_ws(" ", "judged_day", GROUP)
+    earlier = points.join(days, GROUP).where("payment_day < judged_day").groupBy(dated.alias("judged"), "threshold").agg(
+        F.sum("tp_at").alias("tp_at"), F.sum("fp_at").alias("fp_at"))
+    chosen = precision_target_choice(curve_of_points(earlier, "judged"), target, "judged").withColumnRenamed("threshold", "chosen")
+    judged = points.withColumn("judged", F.concat_ws(" ", "payment_day", GROUP)).join(F.broadcast(chosen), "judged")
+    flagged = F.col("threshold") >= F.col("chosen")
+    counts = judged.groupBy(GROUP, "payment_day", F.col("chosen").alias("threshold")).agg(
+        F.sum(F.when(flagged, F.col("tp_at")).otherwise(0)).alias("tp"), F.sum(F.when(flagged, F.col("fp_at")).otherwise(0)).alias("fp"),
+        F.sum(F.when(flagged, 0).otherwise(F.col("tp_at"))).alias("fn"))
+    return counts.withColumns({"precision": ratio_or_zero(F.col("tp"), F.col("tp") + F.col("fp")), "recall": ratio_or_zero(F.col("tp"), F.col("tp") + F.col("fn"))})
+
+
+def compare_decisions(scores: DataFrame, serving: str, challenger: str) -> DataFrame:
+    """Payments, frauds and mean score change for each pair of decisions of two versions on the same payments."""
+    def of(version: str, column: str) -> Column:
+        return F.max(F.when(F.col(GROUP) == version, F.col(column)))
+
+    pairs = scores.where(F.col(GROUP).isin(serving, challenger)).groupBy("payment_id").agg(
+        of(serving, DECISION).alias("serving_decision"), of(challenger, DECISION).alias("challenger_decision"),
+        F.max(LABEL).alias("fraud"), (of(challenger, SCORE) - of(serving, SCORE)).alias("change"))
+    return pairs.groupBy("serving_decision", "challenger_decision").agg(
+        F.count(F.lit(1)).alias("payments"), F.count_if(F.col("fraud") == 1).alias("frauds"), F.avg("change").alias("mean_score_change"))
+
+
 def decision_counts(scores: DataFrame, decision: Column, group: str = GROUP, label: str = LABEL) -> DataFrame:
     """tn, fp, fn, tp of a 0/1 decision per group."""
     pos, flagged = _is_pos(label), decision == 1
