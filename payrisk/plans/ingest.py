@@ -23,6 +23,7 @@ from payrisk.sources.tables import (
     parse_time,
     read_model_scores,
     read_payments,
+    read_payments_csv,
 )
 
 
@@ -58,6 +59,18 @@ def ingest_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(clean).select(*PAYMENT_COLUMNS)
 
 
+def ingest_payments_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same from ``payments.csv``, headed CSV files; rows with a field that does not fit its type are rejected too."""
+    folder = result_dir(spark, "ingest_payments_csv", data_dir, "payments", ending=".csv")
+    ledger = f"{folder}/_ledger"
+    raw = read_payments_csv(spark, f"{data_dir.rstrip('/')}/payments.csv")
+    accepted, rejected = split_payments(raw.where("misfit IS NULL").drop("misfit"))
+    misfits = raw.where("misfit IS NOT NULL").distinct().select(*PAYMENT_COLUMNS, F.lit("bad_type").alias("rule"))
+    sinks.write_unit(spark, rejected.unionByName(misfits), folder, ledger, "quarantine")
+    clean = sinks.write_unit(spark, accepted, folder, ledger, "clean", partition_by=["payment_day"])
+    return spark.read.parquet(clean).select(*PAYMENT_COLUMNS)
+
+
 def score_rejection() -> Column:
     p, d = F.col("fraud_probability"), F.col("final_prediction")
     return (F.when(p.isNull(), F.lit("null_score"))

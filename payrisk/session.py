@@ -82,14 +82,14 @@ def job_dir(spark: SparkSession, job: str, *inputs: str) -> str:
     return f"{shared_dir(spark)}/payrisk/{job}/{digest}"
 
 
-def result_dir(spark: SparkSession, job: str, data_dir: str, *tables: str) -> str:
+def result_dir(spark: SparkSession, job: str, data_dir: str, *tables: str, ending: str = ".parquet") -> str:
     """A folder for one job over the present content of its tables.
 
     A rerun over unchanged tables finds its earlier results; once a file is
     added, replaced or removed, the job gets a new folder and starts afresh.
     Only names, sizes and modification times are read, by Spark's own listing.
     """
-    paths = [f"{data_dir.rstrip('/')}/{t}.parquet" for t in tables]
+    paths = [f"{data_dir.rstrip('/')}/{t}{ending}" for t in tables]
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
     each = F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")
     count, total = files.agg(F.count(F.lit(1)), F.coalesce(F.sum(each), F.lit(0))).first()

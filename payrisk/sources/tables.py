@@ -84,6 +84,9 @@ FRAUD_REPORTS_SCHEMA = T.StructType([
     T.StructField("reported_at", T.TimestampType()),
 ])
 
+# Stands for a quoted empty field while a CSV file is read; an empty field without quotes is null.
+EMPTY_TEXT = "\x00"
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Location of one table inside a data folder."""
@@ -103,9 +106,19 @@ def read_payments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_payments_csv(spark: SparkSession, path: str) -> DataFrame:
-    """A headed CSV export of the feed, read with the declared schema."""
+    """Headed UTF-8 CSV exports of the feed, with columns found by name; files of one export share their order.
+
+    ``misfit`` is the text of a row with a field that does not fit its declared type, else
+    null.  An empty field is null and ``""`` is empty text; quoted text may hold line breaks, so a file is read by one task.
+    """
     ensure_utc(spark)
-    return spark.read.csv(path, header=True, schema=PAYMENTS_SCHEMA, mode="PERMISSIVE")
+    form = {"header": True, "multiLine": True, "quote": '"', "escape": '"', "nullValue": "", "emptyValue": EMPTY_TEXT}
+    declared = {f.name: f for f in PAYMENTS_SCHEMA.fields}
+    found = [declared.get(name, T.StructField(name, T.StringType())) for name in spark.read.csv(path, **form).columns]
+    rows = spark.read.schema(T.StructType([*found, T.StructField("misfit", T.StringType())])).csv(
+        path, enforceSchema=False, mode="PERMISSIVE", columnNameOfCorruptRecord="misfit", **form)
+    texts = {f.name for f in PAYMENTS_SCHEMA.fields if isinstance(f.dataType, T.StringType)}
+    return rows.select(*[F.when(F.col(c) == EMPTY_TEXT, "").otherwise(F.col(c)).alias(c) if c in texts else c for c in PAYMENT_COLUMNS], "misfit")
 
 
 def read_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ import pytest
 from payrisk.jobs import encoding as ej
 from payrisk.operators import encoding as enc
 from payrisk.plans import ingest, precision
+from payrisk.sources.tables import PAYMENT_COLUMNS
 from tests.oracle import assert_matches
 
 
@@ -78,3 +79,17 @@ def test_optimize_precision_threshold_per_version(spark, sf_mid):
     assert got.keys() == chosen.keys()
     for k in got:
         assert got[k] == pytest.approx(chosen[k]) or got[k] <= chosen[k]
+
+
+def test_csv_ingest_finds_columns_by_name_and_quarantines_misfits(spark, tmp_path):
+    """Made-up rows with quoted signs and line breaks, a misplaced text and a repeated row."""
+    (tmp_path / "payments.csv").mkdir()
+    other = [c for c in PAYMENT_COLUMNS if c not in ("payment_id", "payment_date", "is_fraud_transaction", "price", "buyer_name", "buyer_city")]
+    head = ",".join(["price", "buyer_name", "buyer_city", *other, "payment_date", "is_fraud_transaction", "payment_id"])
+    rows = ['12.5,"a ""b"", c\nd", x ,{o},2024-09-01 10:00:00,0,1', '12.5,"a ""b"", c\nd", x ,{o},2024-09-01 10:00:00,0,1',
+            'cheap,,"",{o},2024-09-01 10:00:00,0,2', '3,,"",{o},2024-09-01 10:00:00,1,3', '-3,,"",{o},2024-09-01 10:00:00,1,4', '3,,"",{o},soon,1,5']
+    text = "\n".join([head, *(r.format(o="," * (len(other) - 1)) for r in rows)])
+    (tmp_path / "payments.csv" / "part.csv").write_text(text + "\n", encoding="utf-8")
+    out = {r.payment_id: r for r in ingest.ingest_payments_csv(spark, str(tmp_path)).collect()}
+    assert set(out) == {1, 3} and (out[1].buyer_name, out[1].buyer_city, out[1].price) == ('a "b", c\nd', " x ", 12.5)
+    assert (out[3].buyer_name, out[3].buyer_city, out[3].bin_number) == (None, "", None)

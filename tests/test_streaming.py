@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from payrisk.jobs import validation as vj
 from payrisk.plans import ingest
 from payrisk.streaming import aggregates as sa
+from payrisk.streaming import performance
+from tests.oracle import assert_matches
 
 
 def _chunked(src_dir: str, table: str, parts: int) -> str:
@@ -74,3 +76,15 @@ def test_streaming_decision_bands_equals_batch(spark, score_dir, sf_mid):
                        band(F.col("fraud_probability")).alias("band"))
              .agg(F.count(F.lit(1)).alias("rows"), F.count_if(F.col("is_fraud_transaction") == 1).alias("frauds")))
     _same(out.select(*batch.columns), batch.select(*batch.columns))
+
+
+def test_performance_monitor_equals_batch_after_each_delivery(spark, sf_mid):
+    live, whole = tempfile.mkdtemp(prefix="run-live-"), tempfile.mkdtemp(prefix="run-whole-")
+    tables = {t: pq.read_table(os.path.join(sf_mid, f"{t}.parquet")) for t in ("model_scores", "fraud_reports")}
+    for part in (1, 2, 3):
+        for name, rows in tables.items():
+            step = -(-rows.num_rows // 3)
+            pq.write_table(rows.slice((part - 1) * step, step), f"{live}/{name}-{part}.parquet")
+            pq.write_table(rows.slice(0, part * step), f"{whole}/{name}.parquet")
+        assert_matches(performance.streaming_performance_monitor(spark, live), performance.PERFORMANCE_MONITOR_SQL, whole,
+                       key=["model_version", "payment_day"])
