@@ -81,8 +81,9 @@ class WordFilter:
         """Number of a word and an edit of it that may be a word; a replaced letter only by a later one."""
         letters = self.letters_of(words, length)
         values, whole = self.values[letters], self.hashes(letters)
-        before, power = np.zeros(len(words), np.uint64), np.uint64(1)
+        before = np.zeros(len(words), np.uint64)
         for at in range(length):
+            power = np.uint64(pow(BASE, at, 1 << 64))
             own = values[:, at] * power
             replaced = whole[:, None] + (self.values[None, :] * power - own[:, None])
             later = np.arange(len(self.values))[None, :] > letters[:, at, None]
@@ -94,7 +95,7 @@ class WordFilter:
             new = letters[:, at] != letters[:, at - 1] if at else np.ones(len(words), bool)
             for row in np.flatnonzero(new & self.may_hold(shorter, length - 1)).tolist():
                 yield row, words[row][:at] + words[row][at + 1:]
-            before, power = before + own, power * np.uint64(BASE)
+            before = before + own
 
 
 def vocabulary(words: DataFrame, min_length: int = 7, min_count: int = 2) -> DataFrame:
