@@ -61,10 +61,13 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, label_col: str, most: int
     return texts.join(F.broadcast(chosen), "labelled_id").select("text", "label")
 
 
-def frequent(rows: DataFrame, count_col: str, most: int) -> Column:
-    """Condition that at most ``most`` of ``rows`` meet: ``count_col`` reaches the least power of two that lets so few through."""
-    size = F.floor(F.log2(count_col))
-    total, least = 0, 64
+def frequent(rows: DataFrame, count_col: str, most: int, steps: int = 1) -> Column:
+    """Condition that at most ``most`` of ``rows`` meet: ``count_col`` reaches the least bound that lets so few through.
+
+    Bounds are powers of two with ``steps`` equal ratios between each and the next; only a row for each is collected.
+    """
+    size = F.floor(F.log2(count_col) * steps)
+    total, least = 0, 64 * steps
     for r in rows.groupBy(size.alias("size")).agg(F.count(F.lit(1)).alias("rows")).orderBy(F.desc("size")).collect():
         total += r.rows
         if total > most:

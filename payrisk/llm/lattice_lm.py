@@ -10,7 +10,8 @@ judge words that are rare or new.
 Words seen in training also have their own count.  With N training tokens of V
 kinds, a word w seen c times has probability (c + V * subword(w)) / (N + V):
 the share V / (N + V) of the mass goes to the lattice, which knows every
-possible word.  The end of a text is a token of its own.
+possible word.  The end of a text is a token of its own; of the lattice's share
+it gets the part that ends have among the training tokens, and words the rest.
 
 The vocabulary's piece for a word start (with the mark ``▁``) opens a word and
 no other piece has the mark, so the lattice's probabilities of all words add up
@@ -35,7 +36,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from payrisk.llm.common import body, written
+from payrisk.llm.common import body, frequent, written
 from payrisk.llm.simhash import LOWER_ASCII
 
 START = "▁"
@@ -51,11 +52,13 @@ def read_scores(path: str) -> dict[str, float]:
     """Natural-log scores of a vocabulary's pieces.
 
     A unigram vocabulary has log probabilities.  A merge vocabulary numbers its
-    pieces by falling frequency instead, and gets scores by Zipf's law.
+    pieces by falling frequency instead, and gets scores by Zipf's law; its
+    single bytes have no place in that order and count as its rarest pieces.
     """
     model = sentencepiece.SentencePieceProcessor(model_file=path)
-    pieces = [(model.id_to_piece(i), model.get_score(i)) for i in range(model.get_piece_size())
-              if not (model.is_control(i) or model.is_unknown(i))]
+    real = [i for i in range(model.get_piece_size()) if not (model.is_control(i) or model.is_unknown(i))]
+    rarest = min(map(model.get_score, real))
+    pieces = [(model.id_to_piece(i), rarest if model.is_byte(i) else model.get_score(i)) for i in real]
     if any(score != round(score) for _, score in pieces):
         weights = {piece: math.exp(score) for piece, score in pieces}
     else:
@@ -155,14 +158,17 @@ def score_texts(spark: SparkSession, docs: DataFrame, vocabulary_path: str, is_t
     texts = docs.select(F.col(id_col).alias("id"), F.coalesce(is_training, F.lit(False)).alias("training"), body(text_col).alias("text"))
     counts = written(texts.select("training", F.explode(words("text")).alias("word")).groupBy("word").agg(
         F.sum(F.col("training").cast("long")).alias("c"), F.count(F.lit(1)).alias("n")), "words")
-    tokens, kinds = counts.where("c > 0").agg(F.coalesce(F.sum("c"), F.lit(0)), F.count(F.lit(1))).first()
+    tokens, kinds, ends = counts.where("c > 0").agg(F.coalesce(F.sum("c"), F.lit(0)), F.count(F.lit(1)),
+                                                    F.coalesce(F.sum(F.when(F.col("word") == END, F.col("c"))), F.lit(0))).first()
+    end_share = ends / tokens if tokens else 0.5
+    word_part, end_part = (math.log(share) if share else -math.inf for share in (1 - end_share, end_share))
     lattice = spark.sparkContext.broadcast(fit_pieces(spark, counts, read_scores(vocabulary_path)))
 
     @F.pandas_udf(T.DoubleType())
     def subword_log10(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         model = Lattice(lattice.value)
         for batch in batches:
-            yield pd.Series([(model.log_probability(w) if w != END else math.log(0.5)) / math.log(10) for w in batch], dtype="float64")
+            yield pd.Series([(model.log_probability(w) + word_part if w != END else end_part) / math.log(10) for w in batch], dtype="float64")
 
     # log10((c + V * s) / (N + V)) with s as a logarithm, which very long words need
     mass, backoff = math.log10(tokens + kinds or 1), math.log10(kinds or 1)
@@ -178,9 +184,9 @@ def score_texts(spark: SparkSession, docs: DataFrame, vocabulary_path: str, is_t
 
 def _by_document(spark: SparkSession, texts: DataFrame, scored: DataFrame) -> DataFrame:
     """Sums of the words' scores: frequent words in the task that reads the text, all others by a join."""
-    frequent = {r.word.encode("utf-8", "surrogatepass"): (r.score, r.base, int(r.c > 0)) for r in
-                scored.orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS).select("word", "score", "base", "c").collect()}
-    held = spark.sparkContext.broadcast(frequent)
+    common = {r.word.encode("utf-8", "surrogatepass"): (r.score, r.base, int(r.c > 0)) for r in
+                scored.where(frequent(scored, "n", FREQUENT_WORDS, steps=16)).select("word", "score", "base", "c").collect()}
+    held = spark.sparkContext.broadcast(common)
 
     def sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         find = held.value.get

@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from payrisk.llm.common import body, join_stats, written
+from payrisk.llm.common import body, join_stats, labelled_texts, written
 
 #: Labelled documents that the classifier is fitted on at most, chosen by a hash of their id.
 FITTED_ROWS = 50_000
@@ -122,7 +122,5 @@ def score_quality(docs: DataFrame, labelled: DataFrame, host: Column, section: C
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, label_col: str) -> DataFrame:
-    """``text`` and ``label`` of at most ``FITTED_ROWS`` labelled documents."""
-    chosen = labels.where(F.col(label_col).isNotNull()).select(F.col("doc_id").alias("labelled_id"), F.col(label_col).alias("label"))
-    chosen = chosen.orderBy(F.xxhash64("labelled_id"), "labelled_id").limit(FITTED_ROWS)
-    return docs.join(F.broadcast(chosen), F.col("doc_id") == F.col("labelled_id")).select("text", "label")
+    """``text`` and ``label`` of about ``FITTED_ROWS`` labelled documents at most."""
+    return labelled_texts(docs, labels, label_col, FITTED_ROWS)

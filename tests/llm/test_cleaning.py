@@ -85,6 +85,17 @@ def test_pipeline_keeps_clean_documents_once(spark, tmp_path):
     assert all(r.n_tokens == len(r.ids) and r.n_tokens > 0 for k, r in rows.items() if k != 200)
 
 
+def test_columns_with_the_names_of_results(spark, tmp_path):
+    docs = corpus(spark, tmp_path / "plain").selectExpr(
+        "*", "'a' AS label", "'b' AS ids", "'c' AS n_tokens", "'d' AS row", "'e' AS quality", "'f' AS labelled_id")
+    for name in ("labels", "benchmark"):
+        spark.read.parquet(f"{tmp_path}/plain/{name}.parquet").write.parquet(f"{tmp_path}/more/{name}.parquet")
+    docs.write.parquet(f"{tmp_path}/more/documents.parquet")
+    rows = corpus_pipeline.run(spark, f"{tmp_path}/more").collect()
+    assert {r.doc_id for r in rows} - {200} == {k for k in range(60) if k not in (0, 5)} | {201, 202}
+    assert {(r.label, r["row"], r.quality, r.n_tokens == len(r.ids)) for r in rows} == {("a", "d", "e", True)}
+
+
 def test_sparse_sites_are_drawn_to_the_mean(spark):
     rows = [("big", "a", 0.9)] * 200 + [("low", "a", 0.2)] * 200 + [("rare", "a", 0.2)]
     stats = {r.host: r for r in site_statistics(spark.createDataFrame(rows, "host string, section string, p double")).collect()}

@@ -41,7 +41,9 @@ def test_characters_outside_the_vocabulary_are_spelt_in_bytes():
 
 
 def test_vocabulary_scores_are_probabilities():
-    assert sum(map(math.exp, read_scores(tokenizer_file("piece_bpe_32k.model")).values())) == pytest.approx(1)
+    scores = read_scores(tokenizer_file("piece_bpe_32k.model"))
+    assert sum(map(math.exp, scores.values())) == pytest.approx(1)
+    assert scores["<0x41>"] == min(scores.values())
 
 
 TEXTS = ["The cat sat on the mat", "the DOG sat\ton the log", "a cat and a dog", None, "", "é x unseen words here", "the the the", "mat " * 50] * 6
@@ -65,6 +67,19 @@ def test_documents_against_a_plain_count(spark, tmp_path, monkeypatch, frequent)
         assert known <= r.score < 0 or r.n_known < r.n_tokens and r.score < 0
 
 
+def test_probabilities_of_the_next_token_add_up_to_one_at_most(spark, monkeypatch):
+    monkeypatch.setattr(lattice_lm, "PRIOR_PIECES", 1.0)
+    seen = ["the", "cat", "sat", "on", "mat", "dog", "log", "and"]
+    tried = seen + ["catsat", "thecat", "onmat", "dogs", "a", "s", "thethe", "onon"]
+    rows = [(-1, " ".join(seen), True), (-2, "the cat", True), (-3, "", False), *((k, word, False) for k, word in enumerate(tried))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, known boolean")
+    scores = {r.id: r.score for r in lattice_lm.score_texts(
+        spark, docs, tokenizer_file("piece_bpe_32k.model"), is_training=lattice_lm.F.col("known")).collect()}
+    end = scores[-3]
+    total = 10 ** end + sum(10 ** (scores[k] - end) for k in range(len(tried)))
+    assert 0.85 < total <= 1
+
+
 def test_an_empty_table_has_no_scores(spark, tmp_path):
     spark.createDataFrame([], "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
     assert text_likelihood(spark, str(tmp_path)).count() == 0
