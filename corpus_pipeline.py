@@ -35,9 +35,10 @@ def drop_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def to_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of every text, with the document's other columns."""
+    """Token ids of every text and their number, in place of columns of these names, with the document's other columns."""
     coded = byte_bpe.round_trip(spark, docs, tokenizer_file("byte_bpe_50k.tiktoken"))
-    return coded.select("row.*", "ids", (F.size("ids")).cast("long").alias("n_tokens"))
+    others = [F.col(f"row.`{c}`") for c in coded.schema["row"].dataType.names if c.lower() not in ("ids", "n_tokens")]
+    return coded.select(*others, "ids", F.size("ids").cast("long").alias("n_tokens"))
 
 
 STAGES = [
