@@ -1,4 +1,4 @@
-"""Monitoring of a model in service: drift, daily thresholds and the challenger in shadow mode."""
+"""Monitoring of a model in service: drift, new fraud patterns, daily thresholds, the scoring service and tests against a challenger."""
 
 from __future__ import annotations
 
@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payrisk.jobs.common import SCORED_ROWS_SQL, VALID_PAYMENTS_SQL, payments, scores
-from payrisk.operators import drift
+from payrisk.operators import drift, patterns, service
 from payrisk.operators import evaluation as ev
-from payrisk.sources.tables import cutoff_time, read_model_scores
+from payrisk.session import result_dir
+from payrisk.sources import sinks
+from payrisk.sources.tables import cutoff_time, distinct_payments, read_model_scores, read_payments
 
 SERVING, CHALLENGER = "gbt-2024-08-31-a", "gbt-2024-08-31-b"
 
@@ -77,3 +79,74 @@ SELECT a.d AS payment_day, a.feature,
 FROM shares a JOIN shares b ON b.d IS NULL AND a.feature = b.feature AND a.level IS NOT DISTINCT FROM b.level AND a.x IS NOT DISTINCT FROM b.x
 WHERE a.d IS NOT NULL GROUP BY 1, 2
 """
+
+
+def scoring_service_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether every due payment was scored, how often scoring failed, and its latency, per model version and day.
+
+    Every due payment's state is written once for each state of the tables; ``payments_to_rescore`` reads it.
+    """
+    return service.audit(_score_states(spark, data_dir))
+
+
+def _score_states(spark: SparkSession, data_dir: str) -> DataFrame:
+    folder = result_dir(spark, "scoring_service_audit", data_dir, "payments", "model_scores")
+    due = payments(spark, data_dir).where(F.col("payment_time") >= cutoff_time())
+    states = service.score_states(due, read_model_scores(spark, data_dir))
+    return spark.read.parquet(sinks.write_unit(spark, states, folder, f"{folder}/_ledger", "states"))
+
+
+def payments_to_rescore(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Due payments that a model version failed to score or never saw."""
+    return _score_states(spark, data_dir).where("state <> 'scored'").select("payment_id", "model_version", "payment_day", "state")
+
+
+def scores_not_due(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scores of payments that are unknown, have no valid time or lie before the cutoff."""
+    due = payments(spark, data_dir).where(F.col("payment_time") >= cutoff_time())
+    return read_model_scores(spark, data_dir).dropDuplicates(["payment_id", "model_version"]).join(due, "payment_id", "left_anti")
+
+
+SCORING_SERVICE_AUDIT_SQL = VALID_PAYMENTS_SQL + """
+, s AS (SELECT DISTINCT * FROM model_scores),
+d AS (SELECT m.model_version, v.payment_id, v.payment_time, v.is_fraud_transaction AS label
+      FROM v, (SELECT DISTINCT model_version FROM s) m WHERE payment_time >= TIMESTAMP '2024-09-01'),
+j AS (
+  SELECT d.*, s.payment_id IS NOT NULL AS there, fraud_probability AS p, s.payment_date <> payment_time OR s.is_fraud_transaction <> label AS differs,
+    CASE WHEN p IS NOT NULL THEN (epoch_us(scored_at) - epoch_us(payment_time)) / 1000 END AS ms
+  FROM d LEFT JOIN s USING (model_version, payment_id)),
+r AS (SELECT *, CAST(payment_time AS DATE) AS payment_day, count(ms) OVER (PARTITION BY model_version, CAST(payment_time AS DATE) ORDER BY ms) AS upto,
+        count(ms) OVER (PARTITION BY model_version, CAST(payment_time AS DATE)) AS size FROM j)
+SELECT model_version, payment_day, count(*) AS due, count(p) AS scored, count(*) FILTER (WHERE there AND p IS NULL) AS failed,
+  count(*) FILTER (WHERE NOT there) AS missing, count(*) FILTER (WHERE differs) AS mismatched,
+  min(ms) FILTER (WHERE upto * 100 >= size * 50) AS p50_ms, min(ms) FILTER (WHERE upto * 100 >= size * 95) AS p95_ms,
+  min(ms) FILTER (WHERE upto * 100 >= size * 99) AS p99_ms, count(*) FILTER (WHERE ms < 100) / nullif(count(p), 0) AS within_100ms
+FROM r GROUP BY 1, 2
+"""
+
+
+def threshold_ab_test(spark: SparkSession, data_dir: str, threshold_b: float = ev.REVIEW_FROM) -> DataFrame:
+    """Results of the serving threshold (arm a) and another (arm b), with buyers split by their email's checksum."""
+    emails = distinct_payments(read_payments(spark, data_dir)).select("payment_id", "buyer_email")
+    arms = scores(spark, data_dir).join(emails, "payment_id", "left")
+    in_b = F.crc32(F.coalesce("buyer_email", F.lit(""))) % 2 == 1
+    return ev.compare_arms(arms, in_b, F.when(in_b, F.col("fraud_probability") >= threshold_b).otherwise(F.col("final_prediction") == 1))
+
+
+def emerging_fraud_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of payment traits in recent frauds, with the frauds that their earlier rate would give."""
+    return patterns.growing_patterns(payments(spark, data_dir), F.col("payment_time") >= cutoff_time())
+
+
+_TRAITS = " UNION ALL ".join(f"SELECT payment_id, payment_time >= TIMESTAMP '2024-09-01' AS recent, is_fraud_transaction = 1 AS fraud, "
+                             f"'{t}' AS feature, CAST({t} AS VARCHAR) AS level FROM v" for t in patterns.TRAITS)
+
+EMERGING_FRAUD_PATTERNS_SQL = VALID_PAYMENTS_SQL + f"""
+, t AS ({_TRAITS})
+SELECT a.feature AS feature_a, a.level AS level_a, b.feature AS feature_b, b.level AS level_b,
+  count(*) FILTER (WHERE NOT a.recent) AS earlier_payments, count(*) FILTER (WHERE NOT a.recent AND a.fraud) AS earlier_frauds,
+  count(*) FILTER (WHERE a.recent) AS recent_payments, count(*) FILTER (WHERE a.recent AND a.fraud) AS recent_frauds,
+  recent_payments * earlier_frauds / nullif(earlier_payments, 0) AS expected_frauds
+FROM t a JOIN t b ON a.payment_id = b.payment_id AND a.feature < b.feature
+GROUP BY 1, 2, 3, 4 HAVING recent_frauds > 0
+"""

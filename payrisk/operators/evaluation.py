@@ -40,6 +40,8 @@ REVIEW_FROM = 0.50
 LOSS_PER_FRAUD = 1500
 REVIEW_COST = 5
 MONTHS_PER_YEAR = 12
+# Two shares differ at the 5% level beyond this z statistic.
+SIGNIFICANT_Z = 1.96
 # Score-range buckets for the running sums of the curve (scores in [0, 1]).
 SCORE_BUCKETS = 1000
 
@@ -266,3 +268,23 @@ def operational_impact(counts: DataFrame) -> DataFrame:
                          ratio_or_null(F.col("tp"), frauds).alias("detected_share"),
                          ratio_or_null(F.col("fn"), frauds).alias("missed_share"),
                          ratio_or_null(F.col("fp"), F.col("fp") + F.col("tn")).alias("false_positive_rate"))
+
+
+def compare_arms(scores: DataFrame, in_b: Column, flagged: Column) -> DataFrame:
+    """Precision, recall and false-positive rate of two arms of a test, with the z statistic of their difference.
+
+    A share without a denominator is null, and so is a statistic that is undefined.
+    """
+    fraud, arms = _is_pos(LABEL), {"a": ~F.col("_in_b"), "b": F.col("_in_b")}
+    shares = {"precision": (F.col("_flagged"), fraud), "recall": (fraud, F.col("_flagged")), "false_positive_rate": (~fraud, F.col("_flagged"))}
+    counts = scores.withColumns({"_in_b": in_b, "_flagged": flagged}).groupBy(GROUP).agg(*[
+        F.count_if(arm & condition).alias(f"{part}_{metric}_{name}")
+        for metric, (among, hit) in shares.items() for name, arm in arms.items() for part, condition in (("n", among), ("hits", among & hit))])
+    rows = counts.select(GROUP, F.inline(F.array(*[F.struct(
+        F.lit(metric).alias("metric"), *[F.col(f"{part}_{metric}_{name}").alias(f"{part}_{name}") for part in ("n", "hits") for name in arms])
+        for metric in shares])))
+    joint = ratio_or_null(F.col("hits_a") + F.col("hits_b"), F.col("n_a") + F.col("n_b"))
+    spread = F.sqrt(joint * (1 - joint) * (ratio_or_null(F.lit(1), F.col("n_a")) + ratio_or_null(F.lit(1), F.col("n_b"))))
+    tested = rows.withColumns({"value_a": ratio_or_null(F.col("hits_a"), F.col("n_a")), "value_b": ratio_or_null(F.col("hits_b"), F.col("n_b"))})
+    return tested.select(GROUP, "metric", "n_a", "n_b", "value_a", "value_b", F.try_divide(F.col("value_b") - F.col("value_a"), spread).alias("z")).withColumn(
+        "significant", F.abs("z") > SIGNIFICANT_Z)

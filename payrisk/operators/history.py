@@ -171,6 +171,13 @@ def known_fraud_counts(df: DataFrame, reports: DataFrame, keys: dict[str, str] |
     return out.fillna(0, list(keys))
 
 
+def known_fraud_rate(df: DataFrame, known: DataFrame, key: str = "merchant_id") -> DataFrame:
+    """The rate of :func:`merchant_fraud_rate` over the frauds in ``known``: ``payment_id`` and one count of the merchant's known frauds."""
+    count = next(c for c in known.columns if c != "payment_id")
+    earlier = prior_totals(df.select("payment_id", "payment_time", key), key, {"prior_txn_count": F.lit(1).cast("long")})
+    return earlier.join(known, "payment_id").select("payment_id", (F.col(count) / (F.col("prior_txn_count") + 1)).alias("merchant_fraud_rate"))
+
+
 def point_in_time_card_stats(df: DataFrame) -> DataFrame:
     """Earlier payments and distinct merchants of the card, and earlier payments of its BIN prefix."""
     first = first_occurrence_flag(df.select("payment_id", "payment_time", "card_identifier", "merchant_id"), "card_identifier", "merchant_id", "_first")

@@ -41,6 +41,8 @@ def _filled_default(dtype: T.DataType) -> Column:
         return F.lit("")
     if isinstance(dtype, T.BooleanType):
         return F.lit(False)
+    if isinstance(dtype, T.DateType):
+        return F.date_from_unix_date(F.lit(0))
     return F.lit(0).cast(dtype)
 
 

@@ -35,8 +35,11 @@ INTERACTIONS = ("new_email_and_card", "night_weekend", "foreign_buyer_and_card",
                 "cross_border_large_txn")
 
 
-def build_features(payments: DataFrame, profile: str = "v2", keep_id: bool = False) -> DataFrame:
-    """Feature table of valid distinct payments (``payment_date`` a timestamp)."""
+def build_features(payments: DataFrame, profile: str = "v2", keep_id: bool = False, reports: DataFrame | None = None) -> DataFrame:
+    """Feature table of valid distinct payments (``payment_date`` a timestamp).
+
+    With fraud ``reports``, the fraud history counts only frauds reported by the payment's time.
+    """
     if profile not in PROFILES:
         raise ValueError(f"profile must be one of {PROFILES}")
     adv = profile == "advanced"
@@ -53,12 +56,16 @@ def build_features(payments: DataFrame, profile: str = "v2", keep_id: bool = Fal
             "merchant_historic_fraud_count", "email_has_prior_fraud_count", "card_has_prior_fraud_count")}
     narrow = base.select("payment_id", "payment_time", "is_fraud_transaction", "price", "merchant_id",
                          "buyer_email", "card_identifier", "bin_first_4", "buyer_city")
-    prior = history.prior_fraud_counts(narrow, keys)
+    if reports is None:
+        prior, rate = history.prior_fraud_counts(narrow, keys), history.merchant_fraud_rate(narrow)
+    else:
+        prior = history.known_fraud_counts(narrow, reports, keys)
+        rate = history.known_fraud_rate(narrow, prior.select("payment_id", "merchant_historic_fraud_count"))
     if adv:
         prior = history.ever_fraud_flags(prior)
     parts = [
         prior,
-        history.merchant_fraud_rate(narrow).select("payment_id", "merchant_fraud_rate"),
+        rate.select("payment_id", "merchant_fraud_rate"),
         velocity.email_velocity(narrow, advanced=adv),
         velocity.card_velocity(narrow, advanced=adv),
         velocity.merchant_velocity(narrow),
