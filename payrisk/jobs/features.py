@@ -7,7 +7,7 @@ DuckDB SQL over a ``payments`` view; the tests compare the two.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from payrisk.functions.rowwise import (
@@ -22,6 +22,7 @@ from payrisk.functions.rowwise import (
 from payrisk.jobs.common import VALID_PAYMENTS_SQL, payments
 from payrisk.operators import entity, history, velocity
 from payrisk.operators.identifiers import IDENTIFIER_COLUMNS, drop_identifiers as drop_ids
+from payrisk.sources.sinks import written
 from payrisk.sources.tables import read_fraud_reports
 
 # ---------------------------------------------------------------- row features
@@ -463,15 +464,18 @@ FROM c GROUP BY buyer_email HAVING count(*) FILTER (WHERE count_1h > 10) > 0
 
 # Size of the uniform sample for plots and quick analysis.
 SAMPLE_SIZE = 100_000
+# Places are 64-bit hashes; those equal but for this many low bits form one of 65,536 ranges.
+PLACE_BITS = 48
 
 
 def feature_sample(spark: SparkSession, data_dir: str, n: int = SAMPLE_SIZE, seed: int = 42) -> DataFrame:
     """A seeded uniform sample of exactly min(N, n) distinct payments.
 
-    Each payment gets a pseudo-random rank from a hash of (seed, payment_id);
-    the n smallest ranks win.  Top-n keeps only n rows per task before the
-    final merge, so nothing unbounded is sorted in one place.
+    Each payment gets a pseudo-random place from a hash of (seed, payment_id) and the n first places win.  A
+    count per range of places shows where the n-th lies, so only about n rows in all are gathered, not n from every task.
     """
-    p = payments(spark, data_dir).select("payment_id", "payment_time", "is_fraud_transaction", "price")
-    ranked = p.withColumn("_r", F.xxhash64(F.lit(seed), F.col("payment_id")))
-    return ranked.orderBy("_r", "payment_id").limit(n).drop("_r")
+    p = written(payments(spark, data_dir).select("payment_id", "payment_time", "is_fraud_transaction", "price", F.xxhash64(F.lit(seed), "payment_id").alias("_r")), "places")
+    upto = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)      # a row per range
+    counts = p.groupBy(F.shiftright("_r", PLACE_BITS).alias("_range")).agg(F.count(F.lit(1)).alias("_n"))
+    last = counts.withColumn("_before", F.coalesce(F.sum("_n").over(upto), F.lit(0))).where(F.col("_before") < n).agg(F.max("_range")).first()[0]
+    return p.where(F.shiftright("_r", PLACE_BITS) <= (last or 0)).orderBy("_r", "payment_id").limit(n).drop("_r")

@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payrisk.jobs.common import SCORED_ROWS_SQL, VALID_PAYMENTS_SQL, payments, scores
-from payrisk.operators import drift, patterns, service
+from payrisk.operators import controls, drift, patterns, service
 from payrisk.operators import evaluation as ev
 from payrisk.session import result_dir
 from payrisk.sources import sinks
-from payrisk.sources.tables import cutoff_time, distinct_payments, read_model_scores, read_payments
+from payrisk.sources.sinks import written
+from payrisk.sources.tables import cutoff_time, distinct_payments, read_fraud_reports, read_model_scores, read_payments
 
 SERVING, CHALLENGER = "gbt-2024-08-31-a", "gbt-2024-08-31-b"
 
@@ -150,3 +151,31 @@ SELECT a.feature AS feature_a, a.level AS level_a, b.feature AS feature_b, b.lev
 FROM t a JOIN t b ON a.payment_id = b.payment_id AND a.feature < b.feature
 GROUP BY 1, 2, 3, 4 HAVING recent_frauds > 0
 """
+
+
+def complementary_controls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Frauds that simple controls catch and each model version misses, and the payments they flag for it."""
+    columns = ("payment_id", "payment_time", "is_fraud_transaction", "buyer_email", "card_identifier", "is_threeds")
+    p = written(payments(spark, data_dir).select(*columns), "controlled-payments")
+    flags = written(controls.control_flags(p, read_fraud_reports(spark, data_dir), cutoff_time()), "control-flags")
+    return controls.beside_model(flags, read_model_scores(spark, data_dir))
+
+
+COMPLEMENTARY_CONTROLS_SQL = VALID_PAYMENTS_SQL + """
+, r AS (SELECT payment_id, min(reported_at) AS known_at FROM fraud_reports GROUP BY 1),
+f AS (SELECT v.*, known_at FROM v JOIN r USING (payment_id) WHERE is_fraud_transaction = 1),
+j AS (
+  SELECT payment_id, is_fraud_transaction = 1 AS fraud, is_threeds = 0 AS no_3ds,
+    (SELECT count(*) FROM v o WHERE o.buyer_email = t.buyer_email AND o.payment_time > t.payment_time - INTERVAL 1 HOUR AND o.payment_time <= t.payment_time) > 11 AS velocity,
+    EXISTS (FROM f WHERE f.buyer_email = t.buyer_email AND known_at <= t.payment_time AND (f.payment_time, f.payment_id) < (t.payment_time, t.payment_id)) AS email_history,
+    EXISTS (FROM f WHERE f.card_identifier = t.card_identifier AND known_at <= t.payment_time AND (f.payment_time, f.payment_id) < (t.payment_time, t.payment_id)) AS card_history
+  FROM v t WHERE payment_time >= TIMESTAMP '2024-09-01'),
+a AS (SELECT *, no_3ds OR velocity OR email_history OR card_history AS "any" FROM j),
+l AS (UNPIVOT a ON velocity, email_history, card_history, no_3ds, "any" INTO NAME control VALUE hit),
+d AS (SELECT DISTINCT payment_id, model_version FROM model_scores WHERE final_prediction = 1)
+SELECT m.model_version, control, count(*) FILTER (WHERE hit) AS flagged, count(*) FILTER (WHERE hit AND fraud) AS frauds,
+  count(*) FILTER (WHERE hit AND d.payment_id IS NULL) AS added_flagged, count(*) FILTER (WHERE hit AND fraud AND d.payment_id IS NULL) AS added_frauds,
+  count(*) FILTER (WHERE fraud AND d.payment_id IS NULL) AS missed_frauds
+FROM l CROSS JOIN (SELECT DISTINCT model_version FROM model_scores) m LEFT JOIN d ON d.payment_id = l.payment_id AND d.model_version = m.model_version
+GROUP BY 1, 2
+"""

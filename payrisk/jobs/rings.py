@@ -1,11 +1,13 @@
-"""Fraud rings over the payment feed."""
+"""Fraud rings and spreading risk over the payment feed."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from payrisk.jobs.common import VALID_PAYMENTS_SQL, payments
-from payrisk.operators import rings
+from payrisk.operators import graph_risk, rings
+from payrisk.sources.tables import cutoff_time
 
 
 def fraud_rings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,3 +29,10 @@ SELECT split_part(node, ':', 1) AS entity_type, substr(node, position(':' IN nod
   ring_id, ring_emails, ring_cards, ring_frauds, ring_payments
 FROM m JOIN f USING (root) JOIN s USING (root) JOIN t USING (root)
 """
+
+
+def graph_risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Risk of each later payment's email and card, spread from frauds before the cutoff along shared cards and emails."""
+    p = payments(spark, data_dir).select("payment_id", "payment_time", "buyer_email", "card_identifier", "is_fraud_transaction")
+    risk = graph_risk.spread_risk(p.where(F.col("payment_time") < cutoff_time()))
+    return graph_risk.payment_risk(p.where(F.col("payment_time") >= cutoff_time()), risk)

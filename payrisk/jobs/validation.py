@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from payrisk.functions.stats import ratio_or_null
 from payrisk.jobs.common import VALID_PAYMENTS_SQL, payments
 from payrisk.operators import entity, history, validation as va, velocity
+from payrisk.sources.sinks import written
 from payrisk.sources.tables import distinct_payments, parse_time, read_payments
 
 # ---------------------------------------------------------------- data set profile
@@ -297,12 +298,12 @@ LEAKAGE_FEATURES = ("email_has_prior_fraud_count", "card_has_prior_fraud_count",
                     "email_txn_last_1h", "email_amount_last_24h", "email_total_txn_count", "email_avg_price",
                     "email_unique_merchants", "card_total_txn_count", "merchant_unique_customers",
                     "email_unique_cards")
+AUDITED_COLUMNS = ("payment_id", "payment_time", "is_fraud_transaction", "price", "buyer_email", "card_identifier", "merchant_id")
 
 
 def audited_features(p: DataFrame) -> DataFrame:
     """The audited features of each payment of ``p``, built from ``p`` alone."""
-    base = p.select("payment_id", "payment_time", "is_fraud_transaction", "price", "buyer_email",
-                    "card_identifier", "merchant_id")
+    base = p.select(*AUDITED_COLUMNS)
     parts = [
         history.prior_fraud_counts(base, {"email_has_prior_fraud_count": "buyer_email",
                                           "card_has_prior_fraud_count": "card_identifier"}),
@@ -319,8 +320,11 @@ def audited_features(p: DataFrame) -> DataFrame:
 
 
 def leakage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Training payments whose feature values change when test-period payments are removed."""
-    p = payments(spark, data_dir)
+    """Training payments whose feature values change when test-period payments are removed.
+
+    The columns that the features need are cleaned and written once; both builds read them.
+    """
+    p = written(payments(spark, data_dir).select(*AUDITED_COLUMNS), "audited-payments")
     train = p.filter(F.col("payment_time") < F.to_timestamp(F.lit("2024-09-01 00:00:00")))
     full = audited_features(p)
     only_train = audited_features(train)

@@ -3,7 +3,8 @@
 Statistics are aggregated with ``groupBy`` (map-side combined, so a hot key
 costs one partial row per task) and joined back on a null-safe key pair.  The
 join is shuffled, never broadcast: the per-key table grows with the number of
-buyers and cards.  Adaptive execution splits the hot key's join partition.
+buyers and cards.  The rows of a hot key are spread over several tasks
+(:func:`payrisk.operators.skew.join_per_key`).
 
 Every function returns a narrow frame -- the row id and its statistics -- so
 callers combine families with joins on ``payment_id`` and the plan stays
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 
 from payrisk.functions.rowwise import EPS, flag
 from payrisk.operators.prefix import null_safe_key
+from payrisk.operators.skew import join_per_key
 
 ID = "payment_id"
 # Sharing limits: an email with more than 3 cards, a card with more than 2 emails.
@@ -29,24 +31,24 @@ SHARED_EMAILS = 2
 
 def key_stats(df: DataFrame, key: str, aggs: dict[str, Column],
               distinct: dict[str, str] | None = None) -> DataFrame:
-    """One row per key (null is one key): the key pair, aggregates and distinct counts.
+    """One row per key (null is one key): the key pair, its rows (``_rows``), aggregates and distinct counts.
 
     A distinct count treats a null value as one value: distinct (key, value)
     pairs first, then a count per key -- both map-side combined.
     """
     tmp, names = null_safe_key(df, [key], "_es")
-    stats = tmp.groupBy(*names).agg(*[c.alias(n) for n, c in aggs.items()]) if aggs else None
+    stats = tmp.groupBy(*names).agg(F.count(F.lit(1)).alias("_rows"), *[c.alias(n) for n, c in aggs.items()])
     for out, other in (distinct or {}).items():
         t2, n2 = null_safe_key(df, [key, other], "_es")
         d = (t2.select(*n2).distinct().groupBy(n2[0], n2[1]).agg(F.count(F.lit(1)).alias(out)))
-        stats = d if stats is None else stats.join(d, on=names, how="inner")
+        stats = stats.join(d, on=names, how="inner")
     return stats
 
 
 def per_row(df: DataFrame, key: str, stats: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """(id, kept columns, statistics of the row's key) for every row of ``df``."""
     tmp, names = null_safe_key(df.select(ID, key, *keep), [key], "_es")
-    return tmp.join(stats, on=names, how="inner").drop(*names)
+    return join_per_key(tmp, stats, names, ID, size="_rows").drop(*names, "_rows")
 
 
 def email_profile(df: DataFrame, key: str = "buyer_email", advanced: bool = True) -> DataFrame:
@@ -94,11 +96,11 @@ def link_degrees(df: DataFrame, email: str = "buyer_email", card: str = "card_id
     One distinct edge table feeds both degree counts.
     """
     tmp, names = null_safe_key(df.select(ID, email, card), [email, card], "_lk")
-    edges = tmp.select(*names).distinct()
-    email_deg = edges.groupBy(names[0], names[1]).agg(F.count(F.lit(1)).alias("email_unique_cards"))
-    card_deg = edges.groupBy(names[2], names[3]).agg(F.count(F.lit(1)).alias("card_unique_emails"))
-    out = (tmp.join(email_deg, on=names[:2], how="inner")
-           .join(card_deg, on=names[2:], how="inner").select(ID, "email_unique_cards", "card_unique_emails"))
+    edges = tmp.groupBy(*names).agg(F.count(F.lit(1)).alias("_n"))
+    email_deg = edges.groupBy(names[0], names[1]).agg(F.count(F.lit(1)).alias("email_unique_cards"), F.sum("_n").alias("_email_rows"))
+    card_deg = edges.groupBy(names[2], names[3]).agg(F.count(F.lit(1)).alias("card_unique_emails"), F.sum("_n").alias("_card_rows"))
+    out = join_per_key(join_per_key(tmp, email_deg, names[:2], ID, size="_email_rows"), card_deg, names[2:], ID, size="_card_rows").select(
+        ID, "email_unique_cards", "card_unique_emails")
     return out.withColumns({
         "email_many_cards": flag(F.col("email_unique_cards") > MANY_CARDS),
         "card_shared_emails": flag(F.col("card_unique_emails") > SHARED_EMAILS),

@@ -72,7 +72,7 @@ def curve_of_points(points: DataFrame, group: str = GROUP, buckets: int = SCORE_
     ranked = running_totals(points, [group], {"tp_above": F.col("tp_at"), "fp_above": F.col("fp_at")},
                             bucket=F.floor(-F.col("threshold") * F.lit(buckets)),
                             order=[F.col("threshold").desc()], mode="before")
-    totals = points.groupBy(group).agg(F.sum("tp_at").alias("positives"))
+    totals = F.broadcast(points.groupBy(group).agg(F.sum("tp_at").alias("positives")))     # a row per group: a model version, a day
     curve = ranked.join(totals, group).select(
         group, "threshold",
         (F.col("tp_above") + F.col("tp_at")).alias("tp"),
@@ -129,6 +129,19 @@ def precision_target_choice(curve: DataFrame, target: float = PRECISION_TARGET,
             .select(group, F.coalesce(F.col("threshold"), F.lit(fallback)).alias("threshold")))
 
 
+def daily_thresholds(points: DataFrame, days: DataFrame, target: float = PRECISION_TARGET) -> DataFrame:
+    """``model_version``, ``judged_day`` and ``threshold`` by :func:`precision_target_choice` on what each day in ``days`` could know.
+
+    ``points`` has changes of ``tp_at`` and ``fp_at`` per distinct score, each counted from its ``from_day`` on, so a payment can
+    turn into a fraud later.  A day that knows no payment has no row.
+    """
+    dated = F.struct(GROUP, "judged_day")
+    known = points.join(F.broadcast(days), GROUP).where("from_day <= judged_day").groupBy(      # a row per version and day
+        F.to_json(dated).alias("judged"), "threshold").agg(F.sum("tp_at").alias("tp_at"), F.sum("fp_at").alias("fp_at"))
+    chosen = precision_target_choice(curve_of_points(known, "judged"), target, "judged")
+    return days.withColumn("judged", F.to_json(dated)).join(F.broadcast(chosen), "judged").select(GROUP, "judged_day", "threshold")
+
+
 def recalibrate_daily(scores: DataFrame, day: Column, target: float = PRECISION_TARGET) -> DataFrame:
     """Each day's threshold, chosen as by :func:`precision_target_choice` on all earlier days, and its result on the day.
 
@@ -136,11 +149,9 @@ def recalibrate_daily(scores: DataFrame, day: Column, target: float = PRECISION_
     added up there, so the work grows with distinct scores and days, not with payments.  A version's first day has no row.
     """
     points = written(score_points(scores.withColumn("payment_day", day), [GROUP, "payment_day"]), "daily-score-points")
-    days = F.broadcast(points.select(GROUP, F.col("payment_day").alias("judged_day")).distinct())     # a row per version and day
-    dated = F.concat_ws(" ", "judged_day", GROUP)
-    earlier = points.join(days, GROUP).where("payment_day < judged_day").groupBy(dated.alias("judged"), "threshold").agg(
-        F.sum("tp_at").alias("tp_at"), F.sum("fp_at").alias("fp_at"))
-    chosen = precision_target_choice(curve_of_points(earlier, "judged"), target, "judged").withColumnRenamed("threshold", "chosen")
+    days = points.select(GROUP, F.col("payment_day").alias("judged_day")).distinct()
+    chosen = daily_thresholds(points.withColumn("from_day", F.date_add("payment_day", 1)), days, target).select(
+        F.concat_ws(" ", "judged_day", GROUP).alias("judged"), F.col("threshold").alias("chosen"))
     judged = points.withColumn("judged", F.concat_ws(" ", "payment_day", GROUP)).join(F.broadcast(chosen), "judged")
     flagged = F.col("threshold") >= F.col("chosen")
     counts = judged.groupBy(GROUP, "payment_day", F.col("chosen").alias("threshold")).agg(
@@ -215,8 +226,8 @@ def classification_report(counts: DataFrame, group: str = GROUP) -> DataFrame:
 
 def at_threshold(scores: DataFrame, thresholds: DataFrame, group: str = GROUP, score: str = SCORE,
                  name: str = "threshold") -> DataFrame:
-    """Scores with their group's threshold and the decision ``score >= threshold``."""
-    return (scores.join(thresholds.select(group, F.col(name).alias("_thr")), group)
+    """Scores with their group's threshold and the decision ``score >= threshold``; there is one threshold per group."""
+    return (scores.join(F.broadcast(thresholds.select(group, F.col(name).alias("_thr"))), group)
             .withColumn("_decision", (F.col(score) >= F.col("_thr")).cast("long")))
 
 

@@ -27,7 +27,7 @@ def tune(scores: DataFrame, target: float = ev.PRECISION_TARGET) -> tuple[DataFr
     """(tuned rows, chosen thresholds, curve) for distinct scored rows."""
     curve = ev.pr_curve(scores)
     chosen = ev.precision_target_choice(curve, target)
-    tuned = (scores.join(chosen.select("model_version", F.col("threshold").alias("optimized_threshold")),
+    tuned = (scores.join(F.broadcast(chosen.select("model_version", F.col("threshold").alias("optimized_threshold"))),
                          "model_version")
              .withColumn("optimized_prediction",
                          (F.col("fraud_probability") >= F.col("optimized_threshold")).cast("long")))
