@@ -78,6 +78,21 @@ def test_streaming_decision_bands_equals_batch(spark, score_dir, sf_mid):
     _same(out.select(*batch.columns), batch.select(*batch.columns))
 
 
+@pytest.mark.parametrize("job, table", [
+    (sa.streaming_daily_fraud_summary, "payments"),
+])
+def test_a_table_may_be_a_folder_of_files(spark, sf_small, job, table):
+    folder = tempfile.mkdtemp(prefix="run-folder-")
+    rows = pq.read_table(os.path.join(sf_small, f"{table}.parquet"))
+    os.makedirs(f"{folder}/{table}.parquet")
+    for part in range(2):
+        half = -(-rows.num_rows // 2)
+        pq.write_table(rows.slice(part * half, half), f"{folder}/{table}.parquet/part-{part}.parquet")
+    found = job(spark, folder)
+    assert found.count() > 0
+    _same(found, job(spark, sf_small))
+
+
 def test_performance_monitor_equals_batch_after_each_delivery(spark, sf_mid):
     live, whole = tempfile.mkdtemp(prefix="run-live-"), tempfile.mkdtemp(prefix="run-whole-")
     tables = {t: pq.read_table(os.path.join(sf_mid, f"{t}.parquet")) for t in ("model_scores", "fraud_reports")}
