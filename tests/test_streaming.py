@@ -82,6 +82,7 @@ def test_streaming_decision_bands_equals_batch(spark, score_dir, sf_mid):
     (sa.streaming_daily_fraud_summary, "payments"),
     (sa.streaming_decision_bands, "model_scores"),
     (sa.streaming_ingest_payments, "payments"),
+    (sa.streaming_merchant_hourly, "payments"),
 ])
 def test_a_table_may_be_a_folder_of_files(spark, sf_small, job, table):
     folder = tempfile.mkdtemp(prefix="run-folder-")
