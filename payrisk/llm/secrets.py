@@ -29,8 +29,8 @@ MIXED = re.compile(r"[0-9]|[a-z][A-Z]")
 WORD = re.compile(r"[^\W\d_]+")
 #: Characters before and after a candidate, and words on each side, that are looked at.
 BESIDE, WORDS_BESIDE = 60, 3
-#: Documents that the dictionary is made from and its words, at most; fewest letters of a word in it.
-DICTIONARY_TEXTS, DICTIONARY_WORDS, WORD_LETTERS = 20_000, 30_000, 4
+#: Words of the dictionary, at most; fewest letters of a word in it.
+DICTIONARY_WORDS, WORD_LETTERS = 30_000, 4
 
 
 def candidates_in(text: str) -> Iterator[tuple[int, str, str, str]]:
@@ -98,12 +98,10 @@ def odds(groups: Iterable[tuple[set[str], bool]]) -> dict[str, float]:
     return {w: log((yes + 1) / (true + 2)) - log((no + 1) / (false + 2)) for w, (no, yes) in words.items() if yes + no > 2}
 
 
-def dictionary(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> frozenset[str]:
-    """The most frequent words of a bounded number of documents, chosen by a hash of their id."""
-    share = min(1.0, DICTIONARY_TEXTS / max(docs.count(), 1))
-    some = docs.where(F.pmod(F.xxhash64(id_col), F.lit(1 << 30)) < int(share * (1 << 30)))
+def dictionary(docs: DataFrame, text_col: str = "text") -> frozenset[str]:
+    """The most frequent words of all documents."""
     words = F.explode(F.regexp_extract_all(F.lower(body(text_col)), F.lit(rf"\p{{L}}{{{WORD_LETTERS},20}}"), F.lit(0)))
-    counts = written(some.select(words.alias("word")).groupBy("word").count(), "dictionary")
+    counts = written(docs.select(words.alias("word")).groupBy("word").count(), "dictionary")
     return frozenset(r.word for r in counts.where(frequent(counts, "count", DICTIONARY_WORDS)).collect())
 
 

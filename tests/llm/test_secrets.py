@@ -58,3 +58,9 @@ def test_odd_rows(spark, chosen):
     assert "token" in dictionary(docs)
     alike = spark.createDataFrame([("a1" * 9, "", "", "", True)], "candidate string, before string, after string, path string, is_secret boolean")
     assert find_secrets(docs, fit_filter(alike, frozenset())).count() == 0
+
+
+def test_dictionary_counts_every_document(spark):
+    """A word that only one of many documents has is in it, whichever document that is."""
+    docs = spark.range(30_000).selectExpr("id AS doc_id", "concat('page ', translate(cast(id % 20000 AS string), '0123456789', 'abcdefghij'), 'word') AS text")
+    assert len(dictionary(docs)) == 20_001
