@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from payrisk.jobs import features as fj
 from payrisk.operators import history
+from payrisk.operators.prefix import trailing_totals
 from tests.oracle import assert_matches
 
 KEYED = [
@@ -66,3 +67,12 @@ def test_frauds_count_from_their_first_report(spark):
     for merchant in ("1", "CAST(NULL AS int)"):
         out = history.known_fraud_counts(p.withColumn("merchant_id", F.expr(merchant)), r, {"n": "merchant_id"})
         assert {x.payment_id: x.n for x in out.collect()} == expected
+
+
+def test_rolling_windows_deal_their_rows_out_once(spark):
+    rows = spark.range(100).selectExpr("id AS payment_id", "id % 3 AS k", "timestamp_seconds(id * 900) AS payment_time")
+    counts = trailing_totals(rows, "k", {"hour": 3600, "day": 86400})
+    assert counts._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    # Every third row has the same key, so a key has one other row within the hour and 31 within the day.
+    found = {r.payment_id: (r.hour_count, r.day_count) for r in counts.collect()}
+    assert found == {i: (min(i // 3, 1), min(i // 3, 31)) for i in range(100)}
