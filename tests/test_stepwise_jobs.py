@@ -61,6 +61,26 @@ def test_incremental_history_equals_batch_and_reruns_are_no_ops(spark, table_dir
     assert again.count() == out.count()
 
 
+def test_new_days_go_on_from_the_state_of_each_finished_day(spark, monkeypatch):
+    """However many days are worked off together, and after a stop, the rows are those of one pass; a backlog takes one step."""
+    folder = write_feed(tempfile.mkdtemp(prefix="run-days-"))
+    steps, run_days = [], incremental.run_days
+
+    def stopping(spark, folder, ledger, raw, days, previous):
+        steps.append(len(days))
+        if len(steps) == 2:
+            raise InterruptedError
+        return run_days(spark, folder, ledger, raw, days, previous)
+
+    monkeypatch.setattr(incremental, "run_days", stopping)
+    with pytest.raises(InterruptedError):
+        incremental.incremental_history_features(spark, folder, days_at_once=1)
+    out = incremental.incremental_history_features(spark, folder)
+    assert steps == [1, 1, 2]
+    _same(out, _batch_history(spark, folder).select("payment_id", F.to_date("payment_time").alias("payment_day"), "email_has_prior_fraud_count",
+                                                    "card_has_prior_fraud_count", "email_txn_last_1h", "card_txn_last_1h"))
+
+
 def test_results_follow_a_growing_feed(spark):
     """After every delivery each job gives the batch result over all payments delivered so far, late ones too."""
     feed, whole = tempfile.mkdtemp(prefix="run-live-"), tempfile.mkdtemp(prefix="run-grown-")
