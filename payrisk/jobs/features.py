@@ -405,7 +405,8 @@ FROM f
 
 def label_delayed_prior_fraud_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Earlier frauds of each payment's merchant, email, card, BIN prefix and city that were known at its time."""
-    return history.known_fraud_counts(payments(spark, data_dir), read_fraud_reports(spark, data_dir))
+    needed = dict.fromkeys(["payment_id", "payment_time", "is_fraud_transaction", *history.KNOWN_FRAUD_KEYS.values()])
+    return history.known_fraud_counts(written(payments(spark, data_dir).select(*needed), "payment-keys"), read_fraud_reports(spark, data_dir))
 
 
 _KNOWN = "(SELECT count(*) FROM f WHERE f.{k} IS NOT DISTINCT FROM v.{k} AND f.known_at <= v.payment_time " \

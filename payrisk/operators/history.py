@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from payrisk.functions.rowwise import EPS, flag
-from payrisk.operators.prefix import HOUR_SECONDS, event_micros, null_safe_key, prior_totals, running_totals, time_bucket
+from payrisk.operators.prefix import HOUR_SECONDS, busy_keys, event_micros, null_safe_key, prior_totals, running_totals, time_bucket
+from payrisk.sources.sinks import written
 from payrisk.sources.tables import LABEL
 
 # Output column per history key (all profiles use the first three).
@@ -109,7 +110,7 @@ def point_in_time_stats(df: DataFrame, key: str = "buyer_email", prefix: str = "
         "_amount": F.col("price").cast("decimal(38,6)"),
         f"{prefix}_unique_merchants": F.col("_first_merchant"),
         f"{prefix}_unique_cards": F.col("_first_card"),
-    }, bucket_seconds=bucket_seconds)
+    }, bucket_seconds=bucket_seconds, busy=busy_keys(base, [key]))
     return (out.withColumn(f"{prefix}_txn_count", F.col("_n"))
             .withColumn(f"{prefix}_avg_price",
                         F.when(F.col("_n") > 0, F.col("_amount").cast("double") / F.col("_n")))
@@ -120,7 +121,7 @@ def _so_far(df: DataFrame, key: str) -> DataFrame:
     """Payments, their amount and distinct merchants of the key, up to and including each payment."""
     firsts = first_occurrence_flag(df.select("payment_id", "payment_time", "price", key, "merchant_id"), key, "merchant_id", "_first")
     own = firsts.withColumn("_price", F.coalesce("price", F.lit(0)).cast("decimal(38,6)"))
-    earlier = prior_totals(own, key, {"_n": F.lit(1).cast("long"), "_amount": F.col("_price"), "_merchants": F.col("_first")})
+    earlier = prior_totals(own, key, {"_n": F.lit(1).cast("long"), "_amount": F.col("_price"), "_merchants": F.col("_first")}, busy=busy_keys(df, [key]))
     return earlier.select("payment_id", "price", (F.col("_n") + 1).alias("_n"), (F.col("_amount") + F.col("_price")).cast("double").alias("_amount"),
                           (F.col("_merchants") + F.col("_first")).alias("_merchants"))
 
@@ -139,6 +140,8 @@ def card_so_far(df: DataFrame, key: str = "card_identifier") -> DataFrame:
                                    flag(F.col("_n") == 1).alias("is_new_card"))
 
 
+# Reported frauds are sent to every task when there are no more than this.
+SENT_ROWS = 500_000
 KNOWN_FRAUD_KEYS = {
     "merchant_known_fraud_count": "merchant_id",
     "email_known_fraud_count": "buyer_email",
@@ -154,19 +157,23 @@ def known_fraud_counts(df: DataFrame, reports: DataFrame, keys: dict[str, str] |
     Two clocks meet in one running total.  A fraud reported by its own time counts from its payment on; any
     other is an event of its own at the time of its first report (``payment_id``, ``reported_at`` in
     ``reports``), ahead of payments in the same instant.  Only keys with a reported fraud are totalled; all others have 0.
+    Reported frauds are few beside payments, so they are written once and, as long as they are few, sent to the payments.
     """
     keys = keys or KNOWN_FRAUD_KEYS
     first = reports.groupBy("payment_id").agg(F.min("reported_at").alias("_known_at"))
-    frauds = df.where(F.col(label) == 1).join(first, "payment_id")
+    columns = dict.fromkeys(["payment_id", "payment_time", *keys.values()])
+    frauds = written(df.where(F.col(label) == 1).select(*columns).join(first, "payment_id"), "reported-frauds")
+    near = F.broadcast if frauds.count() <= SENT_ROWS else lambda few: few
     at_once = F.col("_known_at") <= F.col("payment_time")
+    counted = near(frauds.where(at_once).select("payment_id", F.lit(1).cast("long").alias("_one")))
     out = df.select("payment_id")
     for name, key in keys.items():
-        known = frauds.select(F.col(key).alias("_k")).distinct()
-        rows = df.select("payment_id", "payment_time", key).join(known, F.col(key).eqNullSafe(F.col("_k")), "left_semi")
-        rows = rows.join(frauds.where(at_once).select("payment_id", F.lit(1).cast("long").alias("_one")), "payment_id", "left")
+        known = near(frauds.select(F.col(key).alias("_k")).distinct())
+        rows = df.select("payment_id", "payment_time", key).join(known, F.col(key).eqNullSafe(F.col("_k")), "left_semi").join(counted, "payment_id", "left")
         payments = rows.select("payment_id", key, event_micros("payment_time").alias("_us"), F.lit(1).alias("_rank"), F.coalesce("_one", F.lit(0)).cast("long").alias("_one"))
         late = frauds.where(~at_once).select("payment_id", key, event_micros("_known_at").alias("_us"), F.lit(0).alias("_rank"), F.lit(1).cast("long").alias("_one"))
-        totals = running_totals(payments.unionByName(late), [key], {name: F.col("_one")}, time_bucket(F.col("_us")), [F.col("_us"), F.col("_rank"), F.col("payment_id")])
+        totals = running_totals(payments.unionByName(late), [key], {name: F.col("_one")}, time_bucket(F.col("_us")), [F.col("_us"), F.col("_rank"), F.col("payment_id")],
+                                busy=busy_keys(df, [key]))
         out = out.join(totals.where("_rank = 1").select("payment_id", name), "payment_id", "left")
     return out.fillna(0, list(keys))
 
@@ -181,7 +188,8 @@ def known_fraud_rate(df: DataFrame, known: DataFrame, key: str = "merchant_id")
 def point_in_time_card_stats(df: DataFrame) -> DataFrame:
     """Earlier payments and distinct merchants of the card, and earlier payments of its BIN prefix."""
     first = first_occurrence_flag(df.select("payment_id", "payment_time", "card_identifier", "merchant_id"), "card_identifier", "merchant_id", "_first")
-    card = prior_totals(first, "card_identifier", {"card_prior_txn_count": F.lit(1).cast("long"), "card_prior_unique_merchants": F.col("_first")})
+    card = prior_totals(first, "card_identifier", {"card_prior_txn_count": F.lit(1).cast("long"), "card_prior_unique_merchants": F.col("_first")},
+                        busy=busy_keys(df, ["card_identifier"]))
     prefix = prior_totals(df.select("payment_id", "payment_time", "bin_first_4"), "bin_first_4", {"bin_prior_txn_count": F.lit(1).cast("long")})
     return card.join(prefix.select("payment_id", "bin_prior_txn_count"), "payment_id").select(
         "payment_id", "card_prior_txn_count", "card_prior_unique_merchants", flag(F.col("card_prior_txn_count") == 0).alias("is_first_card_payment"), "bin_prior_txn_count")

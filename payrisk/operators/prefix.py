@@ -16,6 +16,10 @@ of event time, a range of scores):
    hash-partitioned on exactly those columns by step 1, so only the small
    bucket table moves.
 
+Most emails and cards have a few payments each, so their buckets would be
+about as many as their rows.  With the list of :func:`busy_keys`, only those
+keys are cut into buckets; steps 2 and 3 then move a small table.
+
 Null keys form one group of their own: every key becomes a (filled value,
 is-null flag) pair, which also makes the join an ordinary equi-join.
 
@@ -34,6 +38,9 @@ HOUR_SECONDS = 3600
 MICROS = 1_000_000
 # Longest spans in one slice of time of a rolling window; the rows of one of them are copied to the next slice.
 SPANS_A_SLICE = 4
+# Keys with about this many rows are cut into buckets; they are counted on one in COUNTED_ROWS of the rows.
+BUSY_ROWS = 100_000
+COUNTED_ROWS = 64
 
 
 def _filled_default(dtype: T.DataType) -> Column:
@@ -63,8 +70,17 @@ def null_safe_key(df: DataFrame, keys: list[str], prefix: str = "_key") -> tuple
     return df.withColumns(cols), names
 
 
+def busy_keys(df: DataFrame, keys: list[str], id_col: str = "payment_id", rows: int = BUSY_ROWS) -> DataFrame:
+    """The keys with about ``rows`` rows or more, counted on a part of the rows chosen by a hash of their id.
+
+    The list only decides how work is dealt out; totals are the same whatever it holds.
+    """
+    counted, part = null_safe_key(df.where(F.pmod(F.xxhash64(id_col), F.lit(COUNTED_ROWS)) == 0).select(*keys), keys, "_rk")
+    return counted.groupBy(*part).count().where(F.col("count") * COUNTED_ROWS >= rows).select(*part, F.lit(True).alias("_busy"))
+
+
 def running_totals(df: DataFrame, keys: list[str], values: dict[str, Column], bucket: Column,
-                   order: list[Column], mode: str = "before") -> DataFrame:
+                   order: list[Column], mode: str = "before", busy: DataFrame | None = None) -> DataFrame:
     """Add, per row, totals of ``values`` over the row's key up to the row.
 
     ``mode="before"``: rows strictly earlier in ``order``, which must be a total
@@ -73,12 +89,16 @@ def running_totals(df: DataFrame, keys: list[str], values: dict[str, Column], bu
     row's, ties included (a range frame).
 
     ``bucket`` must never decrease along ``order``.  Output columns carry the
-    names of ``values``; an empty total is 0.
+    names of ``values``; an empty total is 0.  With ``busy`` (of :func:`busy_keys`)
+    all rows of any other key are totalled in one task.
     """
     if mode not in ("before", "through"):
         raise ValueError("mode must be 'before' or 'through'")
     tmp, part = null_safe_key(df, keys, "_rk")
-    tmp = tmp.withColumn("_rb", bucket.cast("long"))
+    if busy is None:
+        tmp = tmp.withColumn("_rb", bucket.cast("long"))
+    else:
+        tmp = tmp.join(F.broadcast(busy), part, "left").withColumn("_rb", F.when(F.col("_busy"), bucket.cast("long"))).drop("_busy")
     vin = {f"_rv_{name}": expr for name, expr in values.items()}
     tmp = tmp.withColumns(vin)
     grp = [*part, "_rb"]
@@ -91,13 +111,16 @@ def running_totals(df: DataFrame, keys: list[str], values: dict[str, Column], bu
         for name in values
     })
 
-    totals = tmp.groupBy(*grp).agg(*[F.sum(f"_rv_{name}").alias(f"_rt_{name}") for name in values])
+    totals = (tmp if busy is None else tmp.where("_rb IS NOT NULL")).groupBy(*grp).agg(*[F.sum(f"_rv_{name}").alias(f"_rt_{name}") for name in values])
     wb = Window.partitionBy(*part).orderBy("_rb").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(*grp, *[
         F.coalesce(F.sum(f"_rt_{name}").over(wb), F.lit(0).cast(totals.schema[f"_rt_{name}"].dataType))
         .alias(f"_ro_{name}") for name in values
     ])
-    joined = within.join(offsets, on=grp, how="inner")
+    if busy is None:
+        joined = within.join(offsets, on=grp, how="inner")
+    else:
+        joined = within.join(offsets, on=grp, how="left").fillna(0, [f"_ro_{name}" for name in values])
     out = joined.withColumns({name: F.col(f"_rw_{name}") + F.col(f"_ro_{name}") for name in values})
     drop = [*grp, *vin, *[f"_rw_{n}" for n in values], *[f"_ro_{n}" for n in values]]
     return out.drop(*drop)
@@ -114,11 +137,11 @@ def event_micros(ts: str | Column) -> Column:
 
 
 def prior_totals(df: DataFrame, key: str, values: dict[str, Column], time_col: str = "payment_time",
-                 id_col: str = "payment_id", bucket_seconds: int = HOUR_SECONDS) -> DataFrame:
+                 id_col: str = "payment_id", bucket_seconds: int = HOUR_SECONDS, busy: DataFrame | None = None) -> DataFrame:
     """Totals over earlier rows of the key, earlier meaning before in (time, id) order."""
     us = event_micros(time_col)
-    return running_totals(df, [key], values, time_bucket(us, bucket_seconds),
-                          [us, F.col(id_col)], mode="before")
+    return running_totals(df, [key], values, time_bucket(us, bucket_seconds), [us, F.col(id_col)], mode="before",
+                          busy=busy_keys(df, [key], id_col) if busy is None else busy)
 
 
 def trailing_totals(df: DataFrame, key: str, spans: dict[str, int], sums: dict[str, Column] | None = None,

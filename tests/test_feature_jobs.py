@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from payrisk.jobs import features as fj
 from payrisk.operators import history
-from payrisk.operators.prefix import trailing_totals
+from payrisk.operators.prefix import busy_keys, prior_totals, trailing_totals
 from tests.oracle import assert_matches
 
 KEYED = [
@@ -76,3 +76,21 @@ def test_rolling_windows_deal_their_rows_out_once(spark):
     # Every third row has the same key, so a key has one other row within the hour and 31 within the day.
     found = {r.payment_id: (r.hour_count, r.day_count) for r in counts.collect()}
     assert found == {i: (min(i // 3, 1), min(i // 3, 31)) for i in range(100)}
+
+
+def test_only_busy_keys_are_cut_into_buckets(spark):
+    rows = spark.range(2000).selectExpr("id AS payment_id", "IF(id % 4 = 0, NULL, id % 4) AS k", "timestamp_seconds(id * 60) AS payment_time", "id % 5 AS v")
+    assert busy_keys(rows, ["k"]).count() == 0 and busy_keys(rows, ["k"], rows=1).count() == 4
+    expected = {i: sum(j % 5 for j in range(i % 4, i, 4)) for i in range(2000)}
+    for busy in (None, busy_keys(rows.where("k IS NULL OR k = 1"), ["k"], rows=1)):
+        assert {r.payment_id: r.total for r in prior_totals(rows, "k", {"total": F.col("v")}, busy=busy).collect()} == expected
+
+
+def test_payments_of_keys_without_known_frauds_stay_where_they_are(spark):
+    p = spark.createDataFrame([(i, i, int(i == 1), i % 3) for i in range(9)], "payment_id long, t long, is_fraud_transaction long, merchant_id long")
+    p = p.withColumn("payment_time", F.timestamp_seconds("t"))
+    reports = p.where("payment_id = 1").select("payment_id", F.timestamp_seconds(F.lit(5)).alias("reported_at"))
+    out = history.known_fraud_counts(p, reports, {"n": "merchant_id"})
+    plan = out._jdf.queryExecution().executedPlan().toString()
+    assert "LeftSemi, BuildRight" in plan and "SortMergeJoin [coalesce(merchant_id" not in plan
+    assert {r.payment_id: r.n for r in out.collect()} == {i: int(i == 7) for i in range(9)}
