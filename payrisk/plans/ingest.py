@@ -38,15 +38,15 @@ def payment_rejection(time_col: Column) -> Column:
 
 
 def split_payments(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(accepted, rejected) distinct rows; accepted rows carry ``payment_date`` as a timestamp."""
-    d = distinct_payments(raw).withColumn(PAYMENT_TIME, parse_time("payment_date"))
+    """(accepted, rejected) distinct rows; accepted rows carry ``payment_date`` as a timestamp.
+
+    Copies of a row break the same rule, so rows are judged first and each side drops its own repeats.
+    """
+    d = raw.withColumn(PAYMENT_TIME, parse_time("payment_date"))
     d = d.withColumn("_rule", payment_rejection(F.col(PAYMENT_TIME)))
-    accepted = (d.filter(F.col("_rule").isNull())
-                .withColumn("payment_date", F.col(PAYMENT_TIME))
-                .withColumn("payment_day", F.to_date(PAYMENT_TIME))
-                .select(*PAYMENT_COLUMNS, "payment_day"))
-    rejected = d.filter(F.col("_rule").isNotNull()).select(*PAYMENT_COLUMNS, F.col("_rule").alias("rule"))
-    return accepted, rejected
+    accepted = distinct_payments(d.filter(F.col("_rule").isNull()).withColumn("payment_date", F.col(PAYMENT_TIME)).select(*PAYMENT_COLUMNS))
+    rejected = distinct_payments(d.filter(F.col("_rule").isNotNull()).select(*PAYMENT_COLUMNS, F.col("_rule").alias("rule")))
+    return accepted.withColumn("payment_day", F.to_date("payment_date")), rejected
 
 
 def ingest_payments(spark: SparkSession, data_dir: str) -> DataFrame:

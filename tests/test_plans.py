@@ -8,7 +8,8 @@ import pytest
 from payrisk.jobs import encoding as ej
 from payrisk.operators import encoding as enc
 from payrisk.plans import ingest, precision
-from payrisk.sources.tables import PAYMENT_COLUMNS
+from payrisk.plans.ingest import split_payments
+from payrisk.sources.tables import PAYMENT_COLUMNS, read_payments
 from tests.oracle import assert_matches
 
 
@@ -93,3 +94,11 @@ def test_csv_ingest_finds_columns_by_name_and_quarantines_misfits(spark, tmp_pat
     out = {r.payment_id: r for r in ingest.ingest_payments_csv(spark, str(tmp_path)).collect()}
     assert set(out) == {1, 3} and (out[1].buyer_name, out[1].buyer_city, out[1].price) == ('a "b", c\nd', " x ", 12.5)
     assert (out[3].buyer_name, out[3].buyer_city, out[3].bin_number) == (None, "", None)
+
+
+def test_rejected_payments_are_told_apart_before_any_shuffle(spark, sf_small):
+    raw = read_payments(spark, sf_small)
+    accepted, rejected = split_payments(raw.unionByName(raw))
+    assert accepted.count() + rejected.count() == raw.select("payment_id").distinct().count()
+    plan = rejected._jdf.queryExecution().executedPlan().toString()
+    assert "Filter" not in plan[:plan.index("Exchange")]
