@@ -8,8 +8,9 @@ import pytest
 from payrisk.jobs import encoding as ej
 from payrisk.operators import encoding as enc
 from payrisk.plans import ingest, precision
+from payrisk.plans.features import build_features
 from payrisk.plans.ingest import split_payments
-from payrisk.sources.tables import PAYMENT_COLUMNS, read_payments
+from payrisk.sources.tables import PAYMENT_COLUMNS, load_payments, read_payments
 from tests.oracle import assert_matches
 
 
@@ -102,3 +103,10 @@ def test_rejected_payments_are_told_apart_before_any_shuffle(spark, sf_small):
     assert accepted.count() + rejected.count() == raw.select("payment_id").distinct().count()
     plan = rejected._jdf.queryExecution().executedPlan().toString()
     assert "Filter" not in plan[:plan.index("Exchange")]
+
+
+def test_wide_payment_rows_meet_all_feature_families_at_once(spark, sf_small):
+    node = build_features(load_payments(spark, sf_small), "advanced")._jdf.queryExecution().optimizedPlan()
+    while node.nodeName() != "Join":
+        node = node.children().head()
+    assert "Join" not in node.left().toString()
