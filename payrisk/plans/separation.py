@@ -16,6 +16,7 @@ from payrisk.operators import screening as sc
 from payrisk.plans.features import features_v2
 from payrisk.session import result_dir
 from payrisk.sources import sinks
+from payrisk.sources.results import read_results
 
 IGNORED = ("is_fraud_transaction", "payment_date", "merchant_id", "payment_id")
 
@@ -33,14 +34,10 @@ def columns_by_type(df: DataFrame, ignore: tuple[str, ...] = IGNORED) -> tuple[l
     return numeric, categorical
 
 
-def rank_features(features: DataFrame) -> DataFrame:
+def both_rankings(anova: DataFrame, chi: DataFrame) -> DataFrame:
     """Both rankings as (test, rank, feature, statistic, p_value)."""
-    numeric, categorical = columns_by_type(features)
-    anova = sc.anova_ranking(features, tuple(numeric)).select(
-        F.lit("anova").alias("test"), "rank", "feature", F.col("F_statistic").alias("statistic"), "p_value")
-    chi = sc.chi_square_ranking(features, tuple(categorical)).select(
-        F.lit("chi_square").alias("test"), "rank", "feature", F.col("Chi2_statistic").alias("statistic"), "p_value")
-    return anova.unionByName(chi)
+    return anova.select(F.lit("anova").alias("test"), "rank", "feature", F.col("F_statistic").alias("statistic"), "p_value").unionByName(
+        chi.select(F.lit("chi_square").alias("test"), "rank", "feature", F.col("Chi2_statistic").alias("statistic"), "p_value"))
 
 
 def separation_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,8 +46,6 @@ def separation_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     numeric, categorical = columns_by_type(feats)
     folder = result_dir(spark, "separation_analysis", data_dir, "payments")
     book = f"{folder}/_ledger"
-    anova = sc.anova_ranking(feats, tuple(numeric))
-    chi = sc.chi_square_ranking(feats, tuple(categorical))
-    sinks.write_unit(spark, anova.coalesce(1), folder, book, "anova_feature_ranking", fmt="csv", header=True)
-    sinks.write_unit(spark, chi.coalesce(1), folder, book, "chi_square_ranking", fmt="csv", header=True)
-    return rank_features(feats)
+    anova = sinks.write_unit(spark, sc.anova_ranking(feats, tuple(numeric)).coalesce(1), folder, book, "anova_feature_ranking", fmt="csv", header=True)
+    chi = sinks.write_unit(spark, sc.chi_square_ranking(feats, tuple(categorical)).coalesce(1), folder, book, "chi_square_ranking", fmt="csv", header=True)
+    return both_rankings(read_results(spark, anova, "anova_ranking"), read_results(spark, chi, "chi_square_ranking"))

@@ -10,6 +10,7 @@ from payrisk.operators import encoding as enc
 from payrisk.plans import ingest, precision
 from payrisk.plans.features import build_features
 from payrisk.plans.ingest import split_payments
+from payrisk.plans.separation import separation_analysis
 from payrisk.sources.tables import PAYMENT_COLUMNS, load_payments, read_payments
 from tests.oracle import assert_matches
 
@@ -110,3 +111,9 @@ def test_wide_payment_rows_meet_all_feature_families_at_once(spark, sf_small):
     while node.nodeName() != "Join":
         node = node.children().head()
     assert "Join" not in node.left().toString()
+
+
+def test_separation_analysis_returns_the_rankings_it_wrote(spark, sf_small):
+    out = separation_analysis(spark, sf_small)
+    assert all("_ranking/" in f for f in out.inputFiles())
+    assert {r.test for r in out.collect()} == {"anova", "chi_square"}
