@@ -7,6 +7,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from payrisk.sources.sinks import written
+
 # A key with more rows than this is joined by several tasks.
 ROWS_A_PART = 1_000_000
 
@@ -47,3 +49,15 @@ def join_per_key(rows: DataFrame, table: DataFrame, keys: list[str], spread_by:
         sized = table.join(sizes, keys)
     copies = copy_to_parts(sized, number_of_parts(size, rows_a_part)).drop("_size")
     return deal(rows, sizes, keys, spread_by, size, rows_a_part).join(copies, [*keys, "_part"], how).drop("_part")
+
+
+def number_keys(df: DataFrame, keys: list[str], spread_by: str) -> DataFrame:
+    """``df`` with each text key replaced by a number of its own; null stays null.
+
+    For rows that are dealt out by their keys many times: a number moves with a fraction of a text's bytes.
+    """
+    for key in keys:
+        values = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
+        numbers = written(values.withColumn("_number", F.monotonically_increasing_id()), "key-numbers")
+        df = join_per_key(df, numbers, [key], spread_by, "left", size="_rows").withColumn(key, F.col("_number")).drop("_number", "_rows")
+    return df

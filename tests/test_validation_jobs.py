@@ -6,6 +6,7 @@ import duckdb
 import pytest
 
 from payrisk.jobs import validation as vj
+from payrisk.operators.skew import number_keys
 from tests.oracle import assert_matches
 
 KEYED = [
@@ -57,3 +58,11 @@ def test_leakage_audit_flags_whole_period_statistics_only(spark, sf_mid):
     for name in ("email_total_txn_count", "card_total_txn_count", "merchant_unique_customers"):
         assert out[name].leaks
     assert all(r.checked_rows == train for r in out.values())
+
+
+def test_numbered_keys_part_rows_as_their_texts_do(spark):
+    rows = spark.createDataFrame([(1, "a", "x"), (2, "b", None), (3, "a", "y"), (4, None, "x"), (5, "", "x")], "payment_id long, k string, other string")
+    found = {r.payment_id: r for r in number_keys(rows, ["k", "other"], "payment_id").collect()}
+    assert dict(number_keys(rows, ["k"], "payment_id").dtypes)["k"] == "bigint" and len(found) == 5
+    assert found[1].k == found[3].k and len({found[i].k for i in (1, 2, 4, 5)}) == 4 and found[4].k is None
+    assert found[1].other == found[4].other == found[5].other != found[3].other and found[2].other is None
