@@ -20,7 +20,7 @@ import re
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -47,10 +47,11 @@ def measures(text: str) -> list[float]:
 
 
 def text_measures(text: Column) -> Column:
-    @F.pandas_udf(T.ArrayType(T.DoubleType()))
-    def of(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    """The measures of each text; texts leave Arrow one at a time, so a task never holds a batch of them twice."""
+    @F.arrow_udf(T.ArrayType(T.DoubleType()))
+    def of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            yield pd.Series([measures(t) for t in texts], dtype="object")
+            yield pa.array([measures(t.as_py()) for t in texts], pa.list_(pa.float64()))
 
     return of(text)
 
@@ -66,11 +67,11 @@ def fit_text_classifier(labelled: DataFrame) -> tuple[list[float], float]:
 
 
 def text_probability(text: Column, weights: list[float], offset: float) -> Column:
-    @F.pandas_udf(T.DoubleType())
-    def of(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf(T.DoubleType())
+    def of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            odds = np.array([measures(t) for t in texts]).reshape(-1, len(weights)) @ np.array(weights) + offset
-            yield pd.Series(np.clip(1 / (1 + np.exp(-np.clip(odds, -30, 30))), 1e-4, 1 - 1e-4))
+            odds = np.array([measures(t.as_py()) for t in texts]).reshape(-1, len(weights)) @ np.array(weights) + offset
+            yield pa.array(np.clip(1 / (1 + np.exp(-np.clip(odds, -30, 30))), 1e-4, 1 - 1e-4))
 
     return of(text)
 
