@@ -107,3 +107,19 @@ def test_only_the_feature_that_tells_frauds_is_important(spark):
     found = {r.feature: r for r in importance.shuffled_importance(rows, model, groups).collect()}
     assert found["price"].baseline == 1 and found["price"].importance > 0.7 and found["others"].importance == 0
     assert found["all"].importance == found["price"].importance and [found[f].rank for f in ("all", "price", "others")] == [1, 2, 3]
+
+
+def test_only_changed_payments_are_scored_again_on_all_cores(spark, monkeypatch):
+    """Made-up payments: all have the same settlement period, so shuffling it changes none."""
+    rows = spark.range(0, 300, 1, 1).select(F.col("id").alias("payment_id"), F.col("id").cast("double").alias("price"),
+                                            F.lit(3).alias("settlement_period"), (F.col("id") > 250).cast("long").alias("is_fraud_transaction"))
+    data = gbt.with_weight(gbt.assemble(rows, gbt.feature_columns(rows), ("is_fraud_transaction",)), 1.0)
+    model = training.SavedModel(gbt.classifier(rounds=2, depth=2).fit(data), spark.createDataFrame([], "feature string, level string, code long"), 0.5)
+    score, asked = gbt.score, []
+    monkeypatch.setattr(gbt, "score", lambda trees, assembled: asked.append(assembled) or score(trees, assembled))
+    found = {r.feature: r for r in importance.shuffled_importance(rows, model, {c: (c,) for c in ("price", "settlement_period")}).collect()}
+
+    again = asked[-1].groupBy("feature", F.spark_partition_id().alias("task")).count().collect()
+    assert {r.feature for r in again} == {"price"} and 290 < sum(r["count"] for r in again) <= 300
+    assert len(again) == spark.sparkContext.defaultParallelism
+    assert found["settlement_period"].importance == 0 and found["price"].importance > 0.5
